@@ -4,81 +4,92 @@ A value parses when, stripped, it has one of the accepted shapes and the
 first shape's reading (in list order) is a real calendar date. Day-first
 wins over month-first: ``03/04/2024`` is 3 April, while ``12/25/2024`` is
 25 December because day 25 of month 12 is the first reading that works.
+
+Each spelling is rewritten to ISO order with one regular-expression
+replacement and read with Spark's string-to-date cast, which checks the
+calendar (month 1-12, day within the month, leap years) without a date
+formatter per value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardbook.functions.text import strip_or_null
 
-# The accepted spellings, tried in this order: (name, shape regex, Spark pattern).
-# Day and month may have one or two digits; the year has exactly four.
-DATE_FORMATS: tuple[tuple[str, str, str], ...] = (
-    ("yyyy-M-d", r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),
-    ("d/M/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$", "d/M/yyyy"),
-    ("M/d/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$", "M/d/yyyy"),
-    ("d-M-yyyy", r"^\d{1,2}-\d{1,2}-\d{4}$", "d-M-yyyy"),
+
+class DateFormat(NamedTuple):
+    name: str       # the spelling, in Java date-pattern notation
+    shape: str      # full-match regex of the spelling, capturing its parts
+    iso: str        # replacement that rewrites a match as year-month-day
+
+
+# The accepted spellings, tried in this order. Day and month may have one or
+# two digits; the year has exactly four.
+DATE_FORMATS: tuple[DateFormat, ...] = (
+    DateFormat("yyyy-M-d", r"^(\d{4})-(\d{1,2})-(\d{1,2})$", "$1-$2-$3"),
+    DateFormat("d/M/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "$3-$2-$1"),
+    DateFormat("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "$3-$1-$2"),
+    DateFormat("d-M-yyyy", r"^(\d{1,2})-(\d{1,2})-(\d{4})$", "$3-$2-$1"),
 )
 
 # Extra spellings tried after the standard ones when re-processing rejects:
 # a slash-separated ISO date, and an ISO date followed by a time of day
-# (the time is dropped).
-EXTENDED_DATE_FORMATS: tuple[tuple[str, str, str], ...] = (
-    ("yyyy/M/d", r"^\d{4}/\d{1,2}/\d{1,2}$", "yyyy/M/d"),
-    ("yyyy-M-d HH:mm", r"^\d{4}-\d{1,2}-\d{1,2} \d{2}:\d{2}$", "yyyy-M-d HH:mm"),
+# (the time is checked, then dropped).
+EXTENDED_DATE_FORMATS: tuple[DateFormat, ...] = (
+    DateFormat("yyyy/M/d", r"^(\d{4})/(\d{1,2})/(\d{1,2})$", "$1-$2-$3"),
+    DateFormat("yyyy-M-d HH:mm", r"^(\d{4})-(\d{1,2})-(\d{1,2}) (?:[01]\d|2[0-3]):[0-5]\d$", "$1-$2-$3"),
 )
 
 
-def _reading(v: Column, shape: str, pattern: str) -> Column:
-    """The date one spelling reads from an already stripped value, or NULL.
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def _reading(v: Column, fmt: DateFormat) -> Column:
+    """The date one spelling reads from a stripped value, or NULL.
 
     In every accepted shape only the four-digit year can hold ``0000``, so a
-    plain substring test rules out year zero.
+    substring test rules out year zero.
     """
-    ok = v.rlike(shape) & ~v.contains("0000")
-    return F.when(ok, F.to_date(F.try_to_timestamp(v, F.lit(pattern))))
+    ok = v.rlike(fmt.shape) & ~v.contains("0000")
+    return F.when(ok, F.regexp_replace(v, fmt.shape, fmt.iso).try_cast("date"))
+
+
+def _readings(v: Column, formats: Sequence[DateFormat]) -> list[Column]:
+    return [_reading(v, f) for f in formats]
 
 
-def parse_stripped_date(v: Column, formats: Sequence[tuple[str, str, str]] = DATE_FORMATS) -> Column:
+def parse_stripped_date(v: Column, formats: Sequence[DateFormat] = DATE_FORMATS) -> Column:
     """Like ``parse_date`` for a value that is already stripped."""
-    return F.coalesce(*[_reading(v, shape, pattern) for _, shape, pattern in formats])
+    return F.coalesce(*_readings(v, formats))
 
 
-def parse_date(c: Column | str, formats: Sequence[tuple[str, str, str]] = DATE_FORMATS) -> Column:
+def parse_date(c: Column | str, formats: Sequence[DateFormat] = DATE_FORMATS) -> Column:
     """Parse a date string by the first accepted spelling that yields a real date."""
-    v = strip_or_null(F.col(c) if isinstance(c, str) else c)
-    return F.coalesce(*[_reading(v, shape, pattern) for _, shape, pattern in formats])
+    return parse_stripped_date(strip_or_null(_col(c)), formats)
 
 
-def date_outcome(c: Column | str, formats: Sequence[tuple[str, str, str]] = DATE_FORMATS) -> Column:
+def date_outcome(c: Column | str, formats: Sequence[DateFormat] = DATE_FORMATS) -> Column:
     """Name of the spelling that parses a value, ``null`` or ``unparseable``."""
-    col = F.col(c) if isinstance(c, str) else c
-    v = strip_or_null(col)
+    col = _col(c)
     expr = F.when(col.isNull(), F.lit("null"))
-    for name, shape, pattern in formats:
-        expr = expr.when(_reading(v, shape, pattern).isNotNull(), F.lit(name))
+    for fmt, reading in zip(formats, _readings(strip_or_null(col), formats)):
+        expr = expr.when(reading.isNotNull(), F.lit(fmt.name))
     return expr.otherwise(F.lit("unparseable"))
 
 
-def is_ambiguous(c: Column | str, formats: Sequence[tuple[str, str, str]] = DATE_FORMATS) -> Column:
-    """True when a later spelling than the winning one also reads a different date."""
-    col = F.col(c) if isinstance(c, str) else c
-    v = strip_or_null(col)
-    readings = [_reading(v, shape, pattern) for _, shape, pattern in formats]
-    cases = None
+def is_ambiguous(c: Column | str, formats: Sequence[DateFormat] = DATE_FORMATS) -> Column:
+    """True when a spelling later than the winning one also reads the value, as a different date."""
+    readings = _readings(strip_or_null(_col(c)), formats)
+    expr = None
     for i, first in enumerate(readings):
-        later = [
-            (r.isNotNull() & (r != first)) for r in readings[i + 1:]
-        ]
         differs = F.lit(False)
-        for cond in later:
-            differs = differs | F.coalesce(cond, F.lit(False))
-        if cases is None:
-            cases = F.when(first.isNotNull(), differs)
-        else:
-            cases = cases.when(first.isNotNull(), differs)
-    return F.coalesce(cases.otherwise(F.lit(False)), F.lit(False))
+        for later in readings[i + 1:]:
+            differs = differs | F.coalesce(later.isNotNull() & (later != first), F.lit(False))
+        expr = F.when(first.isNotNull(), differs) if expr is None else expr.when(first.isNotNull(), differs)
+    return expr.otherwise(F.lit(False))

@@ -9,10 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space: every Unicode white-space character plus
-# the ASCII file, group, record and unit separators (0x1c-0x1f), which
-# senders' tools also treat as white space.
-EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# White space removed at both ends of a value: the Unicode white-space
+# characters (tab, line feed, vertical tab, form feed, carriage return, space,
+# next line, no-break space, ogham space mark, en quad to hair space, line
+# separator, paragraph separator, narrow no-break space, medium mathematical
+# space, ideographic space) and the ASCII file, group, record and unit
+# separators, which senders' tools also treat as white space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Runs of cased letters (upper, lower, title case) or of anything else.
 # Title-casing capitalises each letter run and lower-cases the rest of it.
@@ -23,14 +30,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_text(c: Column | str) -> Column:
-    """Remove white space at both ends; NULL becomes the empty string."""
-    return F.coalesce(F.regexp_replace(_col(c), EDGE_SPACE, ""), F.lit(""))
-
-
 def strip_or_null(c: Column | str) -> Column:
     """Remove white space at both ends, keeping NULL as NULL."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
+def strip_text(c: Column | str) -> Column:
+    """Remove white space at both ends; NULL becomes the empty string."""
+    return F.coalesce(strip_or_null(c), F.lit(""))
 
 
 def capitalize_first(c: Column | str) -> Column:

@@ -42,7 +42,8 @@ def annotate_sequence(rows: DataFrame, window_days: int = READMISSION_DAYS) -> D
       - ``readmission_flag``: previous row of the patient is 0..window_days earlier;
       - ``gap_days``: days since the previous row (NULL for the patient's first);
       - ``episode_no``: 1-based episode, a new one starting at every non-readmission;
-      - ``next_gap_days``: days to the patient's next row (NULL for the last).
+      - ``next_gap_days``: days to the patient's next row (NULL for the last);
+      - ``earlier_rows``: the patient's rows on earlier admission days.
 
     An existing ``readmission_flag`` column is replaced. The input needs
     ``patient_id``, ``admission_date`` and ``admission_id``. Ties on those
@@ -61,7 +62,8 @@ def annotate_sequence(rows: DataFrame, window_days: int = READMISSION_DAYS) -> D
 
     # 2. First and last row of each (patient, day), by the tie-break order.
     days = distinct.groupBy(_PATIENT, _DAY).agg(
-        F.min(order_key).alias("_first"), F.max(order_key).alias("_last")
+        F.min(order_key).alias("_first"), F.max(order_key).alias("_last"),
+        F.sum("_copies").alias("_day_rows"),
     )
 
     # 3. History over distinct admission days only.
@@ -74,6 +76,10 @@ def annotate_sequence(rows: DataFrame, window_days: int = READMISSION_DAYS) -> D
         days.withColumn("_day_gap", day_gap)
         .withColumn("_next_day_gap", F.datediff(next_day, F.col(_DAY)))
         .withColumn("_starts", starts)
+        .withColumn(
+            "earlier_rows",
+            F.coalesce(F.sum("_day_rows").over(by_patient.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
         .withColumn(
             "episode_no",
             F.sum(F.col("_starts").cast("int")).over(
@@ -97,6 +103,7 @@ def annotate_sequence(rows: DataFrame, window_days: int = READMISSION_DAYS) -> D
         F.col("episode_no").cast("int").alias("episode_no"),
         F.when(last_copy_of_last, F.col("_next_day_gap")).otherwise(F.lit(0)).cast("bigint")
         .alias("next_gap_days"),
+        F.col("earlier_rows").cast("bigint").alias("earlier_rows"),
     )
 
 

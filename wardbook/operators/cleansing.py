@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wardbook.entities import ADMISSIONS, LINEAGE, REQUIRED_ADMISSION_FIELDS
 from wardbook.functions import (
@@ -93,16 +94,31 @@ def _clean_admission_projection(ingested_at) -> list[Column]:
     ]
 
 
+def _route(tagged: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
+    """Rows where ``keep`` holds, projected to ``columns``.
+
+    Each row becomes an array of zero or one struct that a generator unpacks.
+    A plain filter on ``reject_reason`` would be pushed below the projection
+    that parses the dates, so the parsing would run once in the filter and
+    again in the projection; routing through the generator parses once.
+    """
+    row = F.struct(*columns)
+    row_type = tagged.select(row.alias("r")).schema["r"].dataType
+    empty = F.array().cast(ArrayType(row_type))
+    return tagged.select(F.inline(F.when(keep, F.array(row)).otherwise(empty)))
+
+
 def valid_admissions(tagged: DataFrame, ingested_at=None) -> DataFrame:
     """The loadable side of tagged admissions, as typed rows with lineage."""
-    return tagged.where(F.col("reject_reason").isNull()).select(
-        *_clean_admission_projection(ingested_at), *LINEAGE
+    return _route(
+        tagged, F.col("reject_reason").isNull(),
+        [*_clean_admission_projection(ingested_at), *[F.col(c) for c in LINEAGE]],
     )
 
 
 def rejected_admissions(tagged: DataFrame) -> DataFrame:
     """The rejected side of tagged admissions: raw fields unchanged, with the reason."""
-    return tagged.where(F.col("reject_reason").isNotNull()).select(*DEAD_LETTER_COLUMNS)
+    return _route(tagged, F.col("reject_reason").isNotNull(), [F.col(c) for c in DEAD_LETTER_COLUMNS])
 
 
 def clean_admissions(raw: DataFrame, ingested_at=None, formats: Sequence = DATE_FORMATS) -> DataFrame:

@@ -39,7 +39,19 @@ def read_received(
     """
     e = BY_NAME[entity]
     df = read_table(spark, root, e.table).select(*e.columns, *LINEAGE)
-    return filter_run_dates(df, run_dates, first, last)
+    return spread(filter_run_dates(df, run_dates, first, last))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    Cleaning is CPU-bound and runs before any shuffle, so it has only as many
+    tasks as the scan has splits. A large table has plenty; a small file with
+    one or two row groups would leave most cores idle. The split count is
+    known from planning alone, without running a job.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def filter_run_dates(

@@ -85,33 +85,62 @@ def readmission_risk(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOF
     )
 
 
-def length_of_stay_prediction(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF,
-                              min_support: int = 20) -> DataFrame:
-    """Predicted stay as the training median of the most specific group with enough support.
+def _median_predictor(train: DataFrame, keys: list[str], min_support: int) -> DataFrame | None:
+    """Training median stay per group of ``keys`` with at least ``min_support`` rows."""
+    med = F.percentile_approx("length_of_stay", 0.5, 10_000).cast("double")
+    return train.groupBy(*keys).agg(med.alias("m"), F.count(F.lit(1)).alias("n")).where(
+        F.col("n") >= min_support
+    ).drop("n")
+
+
+def _predict(rows: DataFrame, train: DataFrame, name: str, min_support: int) -> DataFrame:
+    """Predictions of one candidate model (fitted on ``train``) for ``rows``."""
+    med = F.percentile_approx("length_of_stay", 0.5, 10_000).cast("double")
+    overall = train.agg(med).scalar()
+    rows = rows.withColumn("_moy", F.month("admission_date"))
+    if name == "overall":
+        return rows.withColumn("predicted_stay", overall)
+    if name == "recent":
+        last = train.agg(F.max("admission_date")).scalar()
+        recent = train.where(F.col("admission_date") > F.date_sub(last, 90)).agg(med).scalar()
+        return rows.withColumn("predicted_stay", F.coalesce(recent, overall))
+    keys = {"month_of_year": ["_moy"], "department": ["department_id"],
+            "department_treatment": ["department_id", "treatment_id"]}[name]
+    table = _median_predictor(train.withColumn("_moy", F.month("admission_date")), keys, min_support)
+    return rows.join(table, keys, "left").withColumn("predicted_stay", F.coalesce("m", overall)).drop("m")
+
 
-    Groups, most specific first: (department, treatment), department, all.
-    A conditional median minimises absolute error within its group, so it
-    does at least as well as the overall median wherever groups differ.
+STAY_CANDIDATES = ("overall", "recent", "month_of_year", "department", "department_treatment")
+
+
+def length_of_stay_prediction(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF,
+                              validation_days: int = 180, min_support: int = 50) -> DataFrame:
+    """Predicted stay from the candidate median model that validates best before the cut-off.
+
+    Candidates: the overall training median, the median of the last 90
+    training days, and medians per month of year, per department and per
+    (department, treatment) with a fallback to the overall median. Each is
+    fitted on the training rows before the last ``validation_days`` and
+    scored on those days by mean absolute error; the best one (the overall
+    median wins ties) is refitted on all training rows. Only scalars (one
+    error per candidate) reach the driver.
     """
     fact = marts.fact_admissions(spark, root)
     cut = F.lit(cutoff).cast("date")
     train = fact.where(F.col("admission_date") < cut)
+    valid_from = F.date_sub(cut, validation_days)
+    fit = train.where(F.col("admission_date") < valid_from)
+    held = train.where(F.col("admission_date") >= valid_from)
+    errors = {
+        name: _predict(held, fit, name, min_support)
+        .agg(F.avg(F.abs(F.col("predicted_stay") - F.col("length_of_stay")))).first()[0]
+        for name in STAY_CANDIDATES
+    }
+    best = min(STAY_CANDIDATES, key=lambda n: (errors[n] if errors[n] is not None else float("inf"),
+                                               STAY_CANDIDATES.index(n)))
     test = fact.where(F.col("admission_date") >= cut)
-    med = F.percentile_approx("length_of_stay", 0.5, 10_000).cast("double")
-    by_pair = train.groupBy("department_id", "treatment_id").agg(
-        med.alias("m2"), F.count(F.lit(1)).alias("n2")
-    ).where(F.col("n2") >= min_support)
-    by_dept = train.groupBy("department_id").agg(med.alias("m1"), F.count(F.lit(1)).alias("n1")).where(
-        F.col("n1") >= min_support
-    )
-    overall = train.agg(med.alias("m0")).scalar()
-    return (
-        test.join(by_pair, ["department_id", "treatment_id"], "left")
-        .join(by_dept, "department_id", "left")
-        .select(
-            "admission_id", "admission_date",
-            F.greatest(F.coalesce("m2", "m1", overall), F.lit(0.0)).alias("predicted_stay"),
-        )
+    return _predict(test, train, best, min_support).select(
+        "admission_id", "admission_date", F.greatest("predicted_stay", F.lit(0.0)).alias("predicted_stay")
     )
 
 

@@ -54,7 +54,10 @@ def annotate_sequence(rows: DataFrame, window_days: int = READMISSION_DAYS) -> D
     cols = base.columns
     lineage = [c for c in LINEAGE if c in cols]
     rest = [c for c in cols if c not in (_PATIENT, _DAY, "admission_id", *lineage)]
-    tiebreak = ["admission_id", *lineage, *rest]
+    # Rows received on the same line of the same file are copies, so with full
+    # lineage the admission ID and lineage already order rows up to copies; a
+    # narrow key keeps the first/last aggregate small.
+    tiebreak = ["admission_id", *lineage] if len(lineage) == len(LINEAGE) else ["admission_id", *lineage, *rest]
     order_key = F.struct(*[F.col(c) for c in tiebreak])
 
     # 1. Collapse exact copies (partial aggregate on the map side).

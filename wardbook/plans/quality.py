@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardbook.entities import ACCEPTED_GENDERS
 from wardbook.operators import quality
 from wardbook.plans import marts as m
+from wardbook.session import checkpoint_root
 
 FACT_FOREIGN_KEYS = (
     ("patient_id", "dim_patients"),
@@ -21,9 +22,15 @@ FACT_FOREIGN_KEYS = (
 
 def build_marts(spark: SparkSession, root: str, run_dates: Iterable | None = None,
                 ingested_at=None) -> dict[str, DataFrame]:
-    """The fact and four dimensions, optionally from a subset of run dates."""
+    """The fact and four dimensions, optionally from a subset of run dates.
+
+    The fact is checkpointed: checks read it several times (uniqueness, four
+    relationships, row-wise counts), and one materialisation in the shared
+    checkpoint folder is cheaper than recomputing its sequencing each time.
+    """
+    checkpoint_root(spark)
     return {
-        "fact_admissions": m.fact_admissions(spark, root, ingested_at, run_dates),
+        "fact_admissions": m.fact_admissions(spark, root, ingested_at, run_dates).checkpoint(),
         "dim_patients": m.dim_patients(spark, root, run_dates),
         "dim_doctors": m.dim_doctors(spark, root, run_dates),
         "dim_departments": m.dim_departments(spark, root, run_dates),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.occupancy import department_occupancy as occupancy_from_fact
 from wardbook.plans import marts
+from wardbook.session import checkpoint_root
 
 MONEY = "decimal(18,2)"
 
@@ -504,7 +505,9 @@ def department_monthly_scorecard_from(fact: DataFrame, departments: DataFrame, t
 
 def department_monthly_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Monthly department scorecard: volume, stay, readmissions, patients, doctors, charges, peak beds."""
-    fact = marts.fact_admissions(spark, root)
+    # Three branches read the fact; materialise it once in the checkpoint folder.
+    checkpoint_root(spark)
+    fact = marts.fact_admissions(spark, root).checkpoint()
     return department_monthly_scorecard_from(
         fact, marts.dim_departments(spark, root), marts.dim_treatments(spark, root), occupancy_from_fact(fact)
     )

@@ -48,10 +48,14 @@ def spread(df: DataFrame) -> DataFrame:
     Cleaning is CPU-bound and runs before any shuffle, so it has only as many
     tasks as the scan has splits. A large table has plenty; a small file with
     one or two row groups would leave most cores idle. The split count is
-    known from planning alone, without running a job.
+    known from planning alone, without running a job. Rows are hashed on
+    their lineage, which needs no sort (unlike round-robin) and is the same
+    on every retry.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *[c for c in ("source_file", "line_no") if c in df.columns])
 
 
 def filter_run_dates(

@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_same_rows
 from wardbook.entities import FACT_COLUMNS
-from wardbook.plans import intake, marts, marts_sql, quality, reports, reports_sql
+from wardbook.plans import intake, intake_sql, marts, marts_sql, quality, reports, reports_sql
 
 CASES = [
     ("clean_patients", marts.clean_patients, marts_sql.CLEAN_PATIENTS_SQL),
@@ -36,6 +36,16 @@ CASES = [
     ("late_arrival_report", intake.late_arrival_report, reports_sql.LATE_ARRIVAL_REPORT_SQL),
     ("duplicate_admission_report", intake.duplicate_admission_report, reports_sql.DUPLICATE_ADMISSION_REPORT_SQL),
     ("drop_manifest", intake.drop_manifest, reports_sql.DROP_MANIFEST_SQL),
+    ("treatment_price_changes", intake.treatment_price_changes, intake_sql.TREATMENT_PRICE_CHANGES_SQL),
+    ("dimension_conflict_report", intake.dimension_conflict_report, intake_sql.DIMENSION_CONFLICT_REPORT_SQL),
+    ("open_admissions", intake.open_admissions, intake_sql.OPEN_ADMISSIONS_SQL),
+    ("readmission_gap_distribution", reports.readmission_gap_distribution,
+     intake_sql.READMISSION_GAP_DISTRIBUTION_SQL),
+    ("care_episodes", reports.care_episodes, intake_sql.CARE_EPISODES_SQL),
+    ("new_vs_returning_patients", reports.new_vs_returning_patients, intake_sql.NEW_VS_RETURNING_PATIENTS_SQL),
+    ("frequent_readmitters", reports.frequent_readmitters, intake_sql.FREQUENT_READMITTERS_SQL),
+    ("seasonal_admission_trends", reports.seasonal_admission_trends, intake_sql.SEASONAL_ADMISSION_TRENDS_SQL),
+    ("peak_admission_periods", reports.peak_admission_periods, intake_sql.PEAK_ADMISSION_PERIODS_SQL),
 ]
 
 

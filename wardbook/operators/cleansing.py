@@ -79,7 +79,8 @@ def tag_admissions(raw: DataFrame, formats: Sequence = DATE_FORMATS) -> DataFram
     return df.withColumn("reject_reason", reason).drop("_adm_s", "_dis_s")
 
 
-def _clean_admission_projection(ingested_at) -> list[Column]:
+def _clean_admission_projection(ingested_at, with_flag: bool = True) -> list[Column]:
+    flag = [parse_flag("readmission_flag").alias("readmission_flag")] if with_flag else []
     return [
         strip_text("admission_id").alias("admission_id"),
         strip_text("patient_id").alias("patient_id"),
@@ -89,7 +90,7 @@ def _clean_admission_projection(ingested_at) -> list[Column]:
         F.col("_adm").alias("admission_date"),
         F.col("_dis").alias("discharge_date"),
         F.greatest(F.datediff("_dis", "_adm"), F.lit(0)).cast("bigint").alias("length_of_stay"),
-        parse_flag("readmission_flag").alias("readmission_flag"),
+        *flag,
         run_stamp(ingested_at).alias("ingested_at"),
     ]
 
@@ -108,11 +109,17 @@ def _route(tagged: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
     return tagged.select(F.inline(F.when(keep, F.array(row)).otherwise(empty)))
 
 
-def valid_admissions(tagged: DataFrame, ingested_at=None) -> DataFrame:
-    """The loadable side of tagged admissions, as typed rows with lineage."""
+def valid_admissions(tagged: DataFrame, ingested_at=None, with_flag: bool = True) -> DataFrame:
+    """The loadable side of tagged admissions, as typed rows with lineage.
+
+    ``with_flag=False`` leaves out the sender's readmission flag, for jobs that
+    recompute it; the raw column is then not read at all (column pruning
+    cannot look inside the routing generator, so unneeded columns must be
+    left out here).
+    """
     return _route(
         tagged, F.col("reject_reason").isNull(),
-        [*_clean_admission_projection(ingested_at), *[F.col(c) for c in LINEAGE]],
+        [*_clean_admission_projection(ingested_at, with_flag), *[F.col(c) for c in LINEAGE]],
     )
 
 
@@ -121,9 +128,10 @@ def rejected_admissions(tagged: DataFrame) -> DataFrame:
     return _route(tagged, F.col("reject_reason").isNotNull(), [F.col(c) for c in DEAD_LETTER_COLUMNS])
 
 
-def clean_admissions(raw: DataFrame, ingested_at=None, formats: Sequence = DATE_FORMATS) -> DataFrame:
+def clean_admissions(raw: DataFrame, ingested_at=None, formats: Sequence = DATE_FORMATS,
+                     with_flag: bool = True) -> DataFrame:
     """Typed admission rows for every row that is not rejected; repeats are kept."""
-    return valid_admissions(tag_admissions(raw, formats), ingested_at)
+    return valid_admissions(tag_admissions(raw, formats), ingested_at, with_flag)
 
 
 def dead_letter_admissions(raw: DataFrame, formats: Sequence = DATE_FORMATS) -> DataFrame:

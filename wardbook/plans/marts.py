@@ -24,10 +24,12 @@ def tagged_admissions(spark: SparkSession, root: str, run_dates: Iterable | None
 
 
 def clean_admissions(spark: SparkSession, root: str, ingested_at=None, run_dates: Iterable | None = None,
-                     first: str | None = None, last: str | None = None) -> DataFrame:
+                     first: str | None = None, last: str | None = None, with_flag: bool = True) -> DataFrame:
     """Typed admission rows with lineage, rejects left out, repeats kept."""
     raw = read_received(spark, root, "admissions", run_dates, first, last)
-    return cleansing.clean_admissions(raw, ingested_at)
+    if not with_flag:
+        raw = raw.drop("readmission_flag")
+    return cleansing.clean_admissions(raw, ingested_at, with_flag=with_flag)
 
 
 def dead_letter_admissions(spark: SparkSession, root: str, run_dates: Iterable | None = None) -> DataFrame:
@@ -80,12 +82,12 @@ def fact_from_clean(clean: DataFrame) -> DataFrame:
 def fact_admissions(spark: SparkSession, root: str, ingested_at=None, run_dates: Iterable | None = None,
                     first: str | None = None, last: str | None = None) -> DataFrame:
     """One row per valid admission row, with the 30-day readmission flag from history."""
-    return fact_from_clean(clean_admissions(spark, root, ingested_at, run_dates, first, last))
+    return fact_from_clean(clean_admissions(spark, root, ingested_at, run_dates, first, last, with_flag=False))
 
 
 def sequenced_admissions(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows with lineage and the sequence facts of ``annotate_sequence``."""
-    return annotate_sequence(clean_admissions(spark, root))
+    return annotate_sequence(clean_admissions(spark, root, with_flag=False))
 
 
 def backfill_run_dates(spark: SparkSession, root: str, first: str | None = None, last: str | None = None,

@@ -50,18 +50,18 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, sql):
+def test_matches_sql_statement(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
 
 
-def test_fact_matches_reference_sql(spark, sf001):
+def test_fact_matches_sql_statement(spark, sf001):
     fact = marts.fact_admissions(spark, sf001)
     cols = [c for c in FACT_COLUMNS if c != "ingested_at"]
     assert_same_rows(fact, marts_sql.FACT_ADMISSIONS_WITHOUT_STAMP_SQL, sf001, cols)
 
 
 @pytest.mark.parametrize("name,job,sql", CASES[:9], ids=[c[0] for c in CASES[:9]])
-def test_odd_tables_match_reference_sql(spark, data_dir, name, job, sql):
+def test_odd_tables_match_sql_statement(spark, data_dir, name, job, sql):
     """The small tables with NULLs, repeated rows and repeated keys."""
     root = os.path.join(data_dir, "odd")
     if not os.path.exists(os.path.join(root, "admission_rows.parquet")):
@@ -69,7 +69,7 @@ def test_odd_tables_match_reference_sql(spark, data_dir, name, job, sql):
     assert_same_rows(job(spark, root), sql, root)
 
 
-def test_fact_on_odd_tables_matches_reference_sql(spark, data_dir):
+def test_fact_on_odd_tables_matches_sql_statement(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     if not os.path.exists(os.path.join(root, "admission_rows.parquet")):
         pytest.skip("no odd tables in the test folder")

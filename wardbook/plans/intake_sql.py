@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for intake and patient-history reports, on ``marts_sql`` views."""
+"""Independent SQL statements (DuckDB) for intake and patient-history reports, on ``marts_sql`` views."""
 
 from __future__ import annotations
 

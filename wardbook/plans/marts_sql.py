@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the cleaned tables, dimensions, dead letters and fact.
+"""Independent SQL statements (DuckDB) for the cleaned tables, dimensions, dead letters and fact.
 
 Written independently of the Spark plans, row by row and with plain
 windows, as a second statement of what the jobs compute. Tests run it over

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for reports, built on the fact and dimensions of ``marts_sql``."""
+"""Independent SQL statements (DuckDB) for reports, built on the fact and dimensions of ``marts_sql``."""
 
 from __future__ import annotations
 

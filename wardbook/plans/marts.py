@@ -85,6 +85,18 @@ def fact_admissions(spark: SparkSession, root: str, ingested_at=None, run_dates:
     return fact_from_clean(clean_admissions(spark, root, ingested_at, run_dates, first, last, with_flag=False))
 
 
+def fact_without_flags(spark: SparkSession, root: str, ingested_at=None) -> DataFrame:
+    """The fact's rows and columns except ``readmission_flag``, without sequencing.
+
+    The fact has exactly one row per valid admission row, so reports that do
+    not read the recomputed flag take these rows and skip the sequencing
+    shuffles (the optimizer cannot drop them itself: it cannot tell that the
+    join back to admission days keeps one row per row).
+    """
+    clean = clean_admissions(spark, root, ingested_at, with_flag=False)
+    return clean.select(*[c for c in FACT_COLUMNS if c != "readmission_flag"])
+
+
 def sequenced_admissions(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows with lineage and the sequence facts of ``annotate_sequence``."""
     return annotate_sequence(clean_admissions(spark, root, with_flag=False))

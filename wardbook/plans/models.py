@@ -125,7 +125,7 @@ def length_of_stay_prediction(spark: SparkSession, root: str, cutoff: str = DEFA
     median wins ties) is refitted on all training rows. Only scalars (one
     error per candidate) reach the driver.
     """
-    fact = marts.fact_admissions(spark, root)
+    fact = marts.fact_without_flags(spark, root)
     cut = F.lit(cutoff).cast("date")
     train = fact.where(F.col("admission_date") < cut)
     valid_from = F.date_sub(cut, validation_days)
@@ -151,7 +151,7 @@ def admission_volume_forecast(spark: SparkSession, root: str, horizon: int = 28,
     training days, shrunk toward its overall daily mean (missing days count
     0). Each department's actual counts come alongside for evaluation.
     """
-    fact = marts.fact_admissions(spark, root)
+    fact = marts.fact_without_flags(spark, root)
     daily = fact.groupBy("department_id", "admission_date").agg(F.count(F.lit(1)).alias("n"))
     span = daily.agg(F.min("admission_date").alias("lo"), F.max("admission_date").alias("hi")).first()
     lo, hi = span["lo"], span["hi"]

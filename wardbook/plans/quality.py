@@ -24,13 +24,16 @@ def build_marts(spark: SparkSession, root: str, run_dates: Iterable | None = Non
                 ingested_at=None) -> dict[str, DataFrame]:
     """The fact and four dimensions, optionally from a subset of run dates.
 
-    The fact is checkpointed: checks read it several times (uniqueness, four
-    relationships, row-wise counts), and one materialisation in the shared
-    checkpoint folder is cheaper than recomputing its sequencing each time.
+    No check reads the recomputed readmission flag, so the fact's rows are
+    taken without sequencing. They are checkpointed: checks read them several
+    times (uniqueness, four relationships, row-wise counts), and one
+    materialisation in the shared checkpoint folder is cheaper than
+    re-cleaning each time.
     """
     checkpoint_root(spark)
+    fact = m.clean_admissions(spark, root, ingested_at, run_dates, with_flag=False)
     return {
-        "fact_admissions": m.fact_admissions(spark, root, ingested_at, run_dates).checkpoint(),
+        "fact_admissions": fact.drop("run_date", "source_file", "line_no").checkpoint(),
         "dim_patients": m.dim_patients(spark, root, run_dates),
         "dim_doctors": m.dim_doctors(spark, root, run_dates),
         "dim_departments": m.dim_departments(spark, root, run_dates),
@@ -113,7 +116,7 @@ def check_accepted_gender(spark: SparkSession, root: str) -> DataFrame:
 
 def check_nonnegative_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows with a negative stay and treatment rows with a negative cost."""
-    fact = m.fact_admissions(spark, root)
+    fact = m.fact_without_flags(spark, root)
     treatments = m.dim_treatments(spark, root)
     stays = fact.where(F.col("length_of_stay") < 0).select(
         F.lit("fact_admissions").alias("table_name"), F.lit("length_of_stay").alias("column_name"),

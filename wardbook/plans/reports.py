@@ -56,7 +56,7 @@ def avg_stay_by_department_from(fact: DataFrame, departments: DataFrame) -> Data
 
 def avg_stay_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Average length of stay per department, zero-day stays included."""
-    return avg_stay_by_department_from(marts.fact_admissions(spark, root), marts.dim_departments(spark, root))
+    return avg_stay_by_department_from(marts.fact_without_flags(spark, root), marts.dim_departments(spark, root))
 
 
 def readmission_rate_by_department_from(fact: DataFrame, departments: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def doctor_patient_load_from(fact: DataFrame, doctors: DataFrame) -> DataFrame:
 
 def doctor_patient_load(spark: SparkSession, root: str) -> DataFrame:
     """Admissions, distinct patients and bed days per doctor."""
-    return doctor_patient_load_from(marts.fact_admissions(spark, root), marts.dim_doctors(spark, root))
+    return doctor_patient_load_from(marts.fact_without_flags(spark, root), marts.dim_doctors(spark, root))
 
 
 def doctor_monthly_load_from(fact: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def doctor_monthly_load_from(fact: DataFrame) -> DataFrame:
 
 def doctor_monthly_load(spark: SparkSession, root: str) -> DataFrame:
     """Each doctor's monthly admissions, distinct patients and bed days."""
-    return doctor_monthly_load_from(marts.fact_admissions(spark, root))
+    return doctor_monthly_load_from(marts.fact_without_flags(spark, root))
 
 
 def specialization_load_from(fact: DataFrame, doctors: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def specialization_load_from(fact: DataFrame, doctors: DataFrame) -> DataFrame:
 
 def specialization_load(spark: SparkSession, root: str) -> DataFrame:
     """Admissions and bed days per specialization, and per doctor within it."""
-    return specialization_load_from(marts.fact_admissions(spark, root), marts.dim_doctors(spark, root))
+    return specialization_load_from(marts.fact_without_flags(spark, root), marts.dim_doctors(spark, root))
 
 
 def top_doctors_by_bed_days_from(fact: DataFrame, doctors: DataFrame, k: int = 5) -> DataFrame:
@@ -171,7 +171,7 @@ def top_doctors_by_bed_days_from(fact: DataFrame, doctors: DataFrame, k: int = 5
 
 def top_doctors_by_bed_days(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Top-k doctors by bed days within each specialization, ties sharing a rank."""
-    return top_doctors_by_bed_days_from(marts.fact_admissions(spark, root), marts.dim_doctors(spark, root), k)
+    return top_doctors_by_bed_days_from(marts.fact_without_flags(spark, root), marts.dim_doctors(spark, root), k)
 
 
 def doctor_department_crosswalk_from(fact: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ def doctor_department_crosswalk_from(fact: DataFrame) -> DataFrame:
 
 def doctor_department_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     """Which departments each doctor admits into, how often and over what period."""
-    return doctor_department_crosswalk_from(marts.fact_admissions(spark, root))
+    return doctor_department_crosswalk_from(marts.fact_without_flags(spark, root))
 
 
 def treatment_mix_by_department_from(fact: DataFrame) -> DataFrame:
@@ -203,7 +203,7 @@ def treatment_mix_by_department_from(fact: DataFrame) -> DataFrame:
 
 def treatment_mix_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Treatments given by each department and their share of its admissions."""
-    return treatment_mix_by_department_from(marts.fact_admissions(spark, root))
+    return treatment_mix_by_department_from(marts.fact_without_flags(spark, root))
 
 
 def age_gender_mix_by_department_from(fact: DataFrame, patients: DataFrame) -> DataFrame:
@@ -217,7 +217,7 @@ def age_gender_mix_by_department_from(fact: DataFrame, patients: DataFrame) -> D
 
 def age_gender_mix_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Age band and gender mix of each department's admissions."""
-    return age_gender_mix_by_department_from(marts.fact_admissions(spark, root), marts.dim_patients(spark, root))
+    return age_gender_mix_by_department_from(marts.fact_without_flags(spark, root), marts.dim_patients(spark, root))
 
 
 def city_catchment_by_department_from(fact: DataFrame, patients: DataFrame) -> DataFrame:
@@ -236,7 +236,7 @@ def city_catchment_by_department_from(fact: DataFrame, patients: DataFrame) -> D
 
 def city_catchment_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Where each department's patients come from, by city."""
-    return city_catchment_by_department_from(marts.fact_admissions(spark, root), marts.dim_patients(spark, root))
+    return city_catchment_by_department_from(marts.fact_without_flags(spark, root), marts.dim_patients(spark, root))
 
 
 # ---------------------------------------------------------------- time reports
@@ -263,7 +263,7 @@ def peak_admission_periods_from(fact: DataFrame) -> DataFrame:
 
 def peak_admission_periods(spark: SparkSession, root: str) -> DataFrame:
     """Days and months ranked by admissions."""
-    return peak_admission_periods_from(marts.fact_admissions(spark, root))
+    return peak_admission_periods_from(marts.fact_without_flags(spark, root))
 
 
 def seasonal_admission_trends_from(fact: DataFrame) -> DataFrame:
@@ -287,7 +287,7 @@ def seasonal_admission_trends_from(fact: DataFrame) -> DataFrame:
 
 def seasonal_admission_trends(spark: SparkSession, root: str) -> DataFrame:
     """Admissions by month of year and by quarter, pooled over years."""
-    return seasonal_admission_trends_from(marts.fact_admissions(spark, root))
+    return seasonal_admission_trends_from(marts.fact_without_flags(spark, root))
 
 
 def weekday_admission_pattern_from(fact: DataFrame) -> DataFrame:
@@ -307,7 +307,7 @@ def weekday_admission_pattern_from(fact: DataFrame) -> DataFrame:
 
 def weekday_admission_pattern(spark: SparkSession, root: str) -> DataFrame:
     """Admissions by day of the week, 1 Monday to 7 Sunday."""
-    return weekday_admission_pattern_from(marts.fact_admissions(spark, root))
+    return weekday_admission_pattern_from(marts.fact_without_flags(spark, root))
 
 
 def length_of_stay_histogram_from(fact: DataFrame) -> DataFrame:
@@ -320,7 +320,7 @@ def length_of_stay_histogram_from(fact: DataFrame) -> DataFrame:
 
 def length_of_stay_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of lengths of stay with the cumulative share."""
-    return length_of_stay_histogram_from(marts.fact_admissions(spark, root))
+    return length_of_stay_histogram_from(marts.fact_without_flags(spark, root))
 
 
 def new_vs_returning_patients_from(fact: DataFrame) -> DataFrame:
@@ -340,7 +340,7 @@ def new_vs_returning_patients_from(fact: DataFrame) -> DataFrame:
 
 def new_vs_returning_patients(spark: SparkSession, root: str) -> DataFrame:
     """Each month's patients split into first-time and returning."""
-    return new_vs_returning_patients_from(marts.fact_admissions(spark, root))
+    return new_vs_returning_patients_from(marts.fact_without_flags(spark, root))
 
 
 # ---------------------------------------------------------------- cost reports
@@ -358,7 +358,7 @@ def treatment_cost_by_band_from(fact: DataFrame, treatments: DataFrame) -> DataF
 
 def treatment_cost_by_band(spark: SparkSession, root: str) -> DataFrame:
     """Admissions, total and average charge per cost band."""
-    return treatment_cost_by_band_from(marts.fact_admissions(spark, root), marts.dim_treatments(spark, root))
+    return treatment_cost_by_band_from(marts.fact_without_flags(spark, root), marts.dim_treatments(spark, root))
 
 
 def treatment_cost_by_treatment_from(fact: DataFrame, treatments: DataFrame) -> DataFrame:
@@ -372,7 +372,7 @@ def treatment_cost_by_treatment_from(fact: DataFrame, treatments: DataFrame) ->
 
 def treatment_cost_by_treatment(spark: SparkSession, root: str) -> DataFrame:
     """Admissions, total and average charge per treatment."""
-    return treatment_cost_by_treatment_from(marts.fact_admissions(spark, root), marts.dim_treatments(spark, root))
+    return treatment_cost_by_treatment_from(marts.fact_without_flags(spark, root), marts.dim_treatments(spark, root))
 
 
 def cost_by_department_month_from(fact: DataFrame, treatments: DataFrame) -> DataFrame:
@@ -392,7 +392,7 @@ def cost_by_department_month_from(fact: DataFrame, treatments: DataFrame) -> Dat
 
 def cost_by_department_month(spark: SparkSession, root: str) -> DataFrame:
     """Treatment charges per department and month, with unpriced admissions counted."""
-    return cost_by_department_month_from(marts.fact_admissions(spark, root), marts.dim_treatments(spark, root))
+    return cost_by_department_month_from(marts.fact_without_flags(spark, root), marts.dim_treatments(spark, root))
 
 
 def admissions_rollup_from(fact: DataFrame, treatments: DataFrame) -> DataFrame:
@@ -413,7 +413,7 @@ def admissions_rollup_from(fact: DataFrame, treatments: DataFrame) -> DataFrame:
 
 def admissions_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Admissions and bed days for every combination of department, year and cost band, with subtotals."""
-    return admissions_rollup_from(marts.fact_admissions(spark, root), marts.dim_treatments(spark, root))
+    return admissions_rollup_from(marts.fact_without_flags(spark, root), marts.dim_treatments(spark, root))
 
 
 # ---------------------------------------------------------------- occupancy
@@ -427,7 +427,7 @@ def department_occupancy_from(fact: DataFrame, departments: DataFrame) -> DataFr
 
 def department_occupancy(spark: SparkSession, root: str) -> DataFrame:
     """Occupied beds per department and day; a bed is taken from admission up to the day before discharge."""
-    return department_occupancy_from(marts.fact_admissions(spark, root), marts.dim_departments(spark, root))
+    return department_occupancy_from(marts.fact_without_flags(spark, root), marts.dim_departments(spark, root))
 
 
 def average_daily_census_from(occupancy: DataFrame) -> DataFrame:
@@ -441,7 +441,7 @@ def average_daily_census_from(occupancy: DataFrame) -> DataFrame:
 
 def average_daily_census(spark: SparkSession, root: str) -> DataFrame:
     """Average daily occupied beds per department and calendar month."""
-    return average_daily_census_from(occupancy_from_fact(marts.fact_admissions(spark, root)))
+    return average_daily_census_from(occupancy_from_fact(marts.fact_without_flags(spark, root)))
 
 
 def peak_census_by_department_from(occupancy: DataFrame) -> DataFrame:

@@ -109,3 +109,13 @@ def test_json_arrays(listing):
     rows = sorted(inbox.scan_json_arrays(*listing).collect(), key=lambda r: r.element_no)
     assert [(r.element_no, r.patient_id, r.age, r.gender, r.malformed) for r in rows] == [
         (1, "PAT-1", "45", None, False), (2, "PAT-2", None, "male", False)]
+
+
+def test_json_drop_load_routes_malformed_lines(listing, spark, tmp_path):
+    from wardbook.plans.files import load_json_drop_into
+    counts = {r.reject_reason: r.rows for r in load_json_drop_into(spark, *listing, str(tmp_path)).collect()}
+    # Line 1 has no dates (missing fields); lines 3 and 4 are not JSON objects.
+    assert counts == {"missing_fields": 1, "malformed": 2}
+    dead = spark.read.parquet(str(tmp_path / "dead_letters_json")).collect()
+    assert sorted(r.line_no for r in dead) == [1, 3, 4]
+    assert all(str(r.run_date) == "2024-01-10" for r in dead)

@@ -85,3 +85,12 @@ def test_episode_law(spark, sf0001):
     starts = Counter(r.patient_id for r in marts.fact_admissions(spark, sf0001).where("not readmission_flag")
                      .collect())
     assert episodes == starts
+
+
+def test_backfill_writes_a_month_partitioned_fact(spark, sf0001, tmp_path):
+    from wardbook.plans.loading import backfill_into
+    written = backfill_into(spark, sf0001, str(tmp_path), "2022-01-01", "2022-06-30")
+    cols = [c for c in FACT_COLUMNS if c != "ingested_at"]
+    assert bag(written, cols) == bag(marts.backfill_run_dates(spark, sf0001, "2022-01-01", "2022-06-30"), cols)
+    months = {p.name for p in (tmp_path / "mart" / "fact_admissions").iterdir() if p.name.startswith("admission_month=")}
+    assert months and all(m.endswith("-01") for m in months)

@@ -234,3 +234,16 @@ def nightly_run(spark: SparkSession, root: str, run_date: str | dt.date | None =
     """One night's job for a run date (default the latest drop date): validate, load, rebuild, check."""
     day = run_date or latest_drop_date(spark, root)
     return nightly_run_into(spark, root, work_dir(spark, "nightly_run"), day)
+
+
+def backfill_into(spark: SparkSession, root: str, out: str, first: str | None = None,
+                  last: str | None = None, ingested_at=None) -> DataFrame:
+    """Rebuild the fact over an inclusive run-date range and write it to ``mart/fact_admissions``.
+
+    The fact is computed in one pass over the range, so readmission look-back
+    spans all of it, and written partitioned by admission month with the
+    months it produces replaced. Returns the written fact, read back.
+    """
+    fact = marts.backfill_run_dates(spark, root, first, last, ingested_at)
+    sinks.write_fact(fact, out, f"{MART}/fact_admissions")
+    return sinks.read_table(spark, out, f"{MART}/fact_admissions").drop("admission_month")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
@@ -139,7 +140,7 @@ def test_risk_model_auc(spark, sf001):
 
 
 def test_stay_prediction_beats_median(spark, sf001, fact_rows):
-    cut = __import__("datetime").date(2024, 7, 1)
+    cut = dt.date(2024, 7, 1)
     train = sorted(r.length_of_stay for r in fact_rows if r.admission_date < cut)
     median = train[len(train) // 2]
     actual = Counter()
@@ -155,7 +156,6 @@ def test_stay_prediction_beats_median(spark, sf001, fact_rows):
 
 
 def test_forecast_beats_mean(spark, sf001, fact_rows):
-    import datetime as dt
     got = models.admission_volume_forecast(spark, sf001).collect()
     by_dept = defaultdict(list)
     for r in got:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardbook.entities import PLACEHOLDER_PATIENT_IDS
-from wardbook.operators import graph, sampling
+from wardbook.operators import graph
 from wardbook.plans import analytics, marts, models
 
 

@@ -36,3 +36,9 @@ def test_sequencing_never_windows_the_patient_rows(spark, sf0001):
     for line in plan.split("\n"):
         if "Window [" in line and "windowspecdefinition(patient_id" in line:
             assert "admission_id" not in line.split("Window [")[1].split("windowspecdefinition")[0]
+
+
+def test_top_k_runs_before_the_shuffle(spark, sf0001):
+    """rank() <= k becomes a per-partition limit on both sides of the exchange."""
+    plan = plan_of(reports.top_doctors_by_bed_days(spark, sf0001))
+    assert plan.count("WindowGroupLimit") == 2

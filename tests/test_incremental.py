@@ -94,3 +94,18 @@ def test_backfill_writes_a_month_partitioned_fact(spark, sf0001, tmp_path):
     assert bag(written, cols) == bag(marts.backfill_run_dates(spark, sf0001, "2022-01-01", "2022-06-30"), cols)
     months = {p.name for p in (tmp_path / "mart" / "fact_admissions").iterdir() if p.name.startswith("admission_month=")}
     assert months and all(m.endswith("-01") for m in months)
+
+
+def test_reprocessing_moves_recovered_rows(spark, sf0001, tmp_path):
+    from wardbook.plans import loading
+    out = str(tmp_path)
+    loading.load_entities(spark, sf0001, out, replace="all")
+    staged = spark.read.parquet(f"{out}/staging/admissions").count()
+    dead_before = spark.read.parquet(f"{out}/dead_letters").count()
+    recovered = merging.reprocess_into(spark, out).count()
+    assert recovered == merging.reprocess_dead_letters(spark, sf0001).count()
+    assert spark.read.parquet(f"{out}/staging/admissions").count() == staged + recovered
+    dead_after = spark.read.parquet(f"{out}/dead_letters")
+    assert dead_after.count() == dead_before - recovered
+    assert dead_after.where("reject_reason = 'missing_fields'").count() == \
+        marts.dead_letter_admissions(spark, sf0001).where("reject_reason = 'missing_fields'").count()

@@ -119,3 +119,19 @@ def test_json_drop_load_routes_malformed_lines(listing, spark, tmp_path):
     dead = spark.read.parquet(str(tmp_path / "dead_letters_json")).collect()
     assert sorted(r.line_no for r in dead) == [1, 3, 4]
     assert all(str(r.run_date) == "2024-01-10" for r in dead)
+
+
+def test_landing_keeps_supported_files_and_replaces_on_repeat(listing, spark, tmp_path):
+    from wardbook.plans.files import land_drops_into
+    files, lines = listing
+    report = {r.drop_path: r for r in land_drops_into(spark, files, lines, str(tmp_path)).collect()}
+    one = report["inbox/site-001/2024-01-10/"]
+    # Supported: the .csv, .jsonl and .json names (PATIENTS.CSV and _SUCCESS are not), zero-byte doctors.csv included.
+    assert (one.files_total, one.files_landed) == (8, 8)
+    raw = spark.read.parquet(str(tmp_path / "raw"))
+    first = sorted(map(tuple, raw.collect()), key=repr)
+    land_drops_into(spark, files, lines, str(tmp_path))
+    again = sorted(map(tuple, spark.read.parquet(str(tmp_path / "raw")).collect()), key=repr)
+    assert first == again
+    landed = spark.read.parquet(str(tmp_path / "raw"))
+    assert landed.where("file_name = 'doctors.csv' AND line_no IS NULL").count() == 1

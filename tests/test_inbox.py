@@ -135,3 +135,16 @@ def test_landing_keeps_supported_files_and_replaces_on_repeat(listing, spark, tm
     assert first == again
     landed = spark.read.parquet(str(tmp_path / "raw"))
     assert landed.where("file_name = 'doctors.csv' AND line_no IS NULL").count() == 1
+
+
+def test_nightly_run_refuses_a_failing_drop(listing, spark, tmp_path):
+    from wardbook.plans.loading import nightly_run_into
+    files, lines = listing
+    root = tmp_path / "tables"
+    files.write.parquet(str(root / "inbox_files.parquet"))
+    lines.write.parquet(str(root / "inbox_lines.parquet"))
+    out = tmp_path / "out"
+    assert nightly_run_into(spark, str(root), str(out), "2024-01-10").count() == 0
+    assert not out.exists()
+    assert nightly_run_into(spark, str(root), str(out), "2024-01-11").count() == 0
+    assert not out.exists()

@@ -148,3 +148,20 @@ def test_nightly_run_refuses_a_failing_drop(listing, spark, tmp_path):
     assert not out.exists()
     assert nightly_run_into(spark, str(root), str(out), "2024-01-11").count() == 0
     assert not out.exists()
+
+
+def test_csv_lines_match_python_csv(spark, sf001):
+    """Every admissions CSV line at sf0.01, and odd lines built here, split as Python's csv module splits them."""
+    import csv
+
+    from wardbook.plans import files as file_jobs
+    cols = ["admission_id", "patient_id", "doctor_id", "department_id", "treatment_id", "admission_date",
+            "discharge_date", "readmission_flag"]
+    lines = {(r.file_path, r.line_no): r.line for r in spark.read.parquet(f"{sf001}/inbox_lines.parquet").collect()}
+    for r in file_jobs.scan_csv_positional(spark, sf001).collect():
+        want = (next(csv.reader([lines[(r.file_path, r.line_no)]]), []) + [None] * 8)[:8]
+        assert [r[c] for c in cols] == want
+    odd = ['"a"x,b', '"a""b"x,c', '"abc', 'a,"",b', '"x,y",', 'plain"quote,z', ',,']
+    df = spark.createDataFrame([(s,) for s in odd], "line string")
+    got = [r[0] for r in df.select(inbox.split_csv_line(df["line"])).collect()]
+    assert got == [next(csv.reader([s])) for s in odd]

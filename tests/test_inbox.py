@@ -165,3 +165,30 @@ def test_csv_lines_match_python_csv(spark, sf001):
     df = spark.createDataFrame([(s,) for s in odd], "line string")
     got = [r[0] for r in df.select(inbox.split_csv_line(df["line"])).collect()]
     assert got == [next(csv.reader([s])) for s in odd]
+
+
+def test_json_lines_match_python_json(spark, data_dir):
+    """Every admissions JSON Lines line at sf0.1 read as Python's json module reads it."""
+    import json
+    import os
+
+    from wardbook.plans import files as file_jobs
+    root = os.path.join(data_dir, "sf0.1")
+    cols = ["admission_id", "patient_id", "doctor_id", "department_id", "treatment_id", "admission_date",
+            "discharge_date", "readmission_flag"]
+
+    def text(v):
+        return v if v is None or isinstance(v, str) else json.dumps(v)
+
+    lines = {(r.file_path, r.line_no): r.line for r in spark.read.parquet(f"{root}/inbox_lines.parquet").collect()}
+    rows = file_jobs.scan_json_drop(spark, root).collect()
+    assert rows
+    for r in rows:
+        try:
+            obj = json.loads(lines[(r.file_path, r.line_no)])
+        except ValueError:
+            obj = None
+        if isinstance(obj, dict):
+            assert ([r[c] for c in cols], r.malformed) == ([text(obj.get(c)) for c in cols], False)
+        else:
+            assert r.malformed and all(r[c] is None for c in cols)

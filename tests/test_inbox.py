@@ -192,3 +192,36 @@ def test_json_lines_match_python_json(spark, data_dir):
             assert ([r[c] for c in cols], r.malformed) == ([text(obj.get(c)) for c in cols], False)
         else:
             assert r.malformed and all(r[c] is None for c in cols)
+
+
+def test_json_arrays_match_python_json(spark, data_dir):
+    """Every patients JSON array file at sf0.1 read as Python's json module reads the joined lines."""
+    import json
+    import os
+    from collections import defaultdict
+
+    from wardbook.plans import files as file_jobs
+    root = os.path.join(data_dir, "sf0.1")
+    cols = ["patient_id", "age", "gender", "city"]
+
+    def text(v):
+        return v if v is None or isinstance(v, str) else json.dumps(v)
+
+    docs = defaultdict(list)
+    for r in spark.read.parquet(f"{root}/inbox_lines.parquet").where("file_path like '%.json'").collect():
+        docs[r.file_path].append((r.line_no, r.line))
+    got = defaultdict(list)
+    for r in file_jobs.scan_json_array_drop(spark, root).collect():
+        got[r.file_path].append(r)
+    assert got
+    for path, rows in got.items():
+        try:
+            doc = json.loads("\n".join(line for _, line in sorted(docs[path])))
+        except ValueError:
+            doc = None
+        if isinstance(doc, list) and all(isinstance(e, dict) for e in doc):
+            want = [(i + 1, *[text(e.get(c)) for c in cols], False) for i, e in enumerate(doc)]
+        else:
+            want = [(None, None, None, None, None, True)]
+        got_rows = [(r.element_no, *[r[c] for c in cols], r.malformed) for r in rows]
+        assert sorted(got_rows, key=repr) == sorted(want, key=repr)

@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_same_rows
 from wardbook.entities import FACT_COLUMNS
-from wardbook.plans import intake, intake_sql, marts, marts_sql, quality, reports, reports_sql
+from wardbook.plans import files, intake, intake_sql, marts, marts_sql, quality, reports, reports_sql
 
 CASES = [
     ("clean_patients", marts.clean_patients, marts_sql.CLEAN_PATIENTS_SQL),
@@ -46,6 +46,16 @@ CASES = [
     ("frequent_readmitters", reports.frequent_readmitters, intake_sql.FREQUENT_READMITTERS_SQL),
     ("seasonal_admission_trends", reports.seasonal_admission_trends, intake_sql.SEASONAL_ADMISSION_TRENDS_SQL),
     ("peak_admission_periods", reports.peak_admission_periods, intake_sql.PEAK_ADMISSION_PERIODS_SQL),
+    ("doctor_monthly_load", reports.doctor_monthly_load, reports_sql.DOCTOR_MONTHLY_LOAD_SQL),
+    ("doctor_department_crosswalk", reports.doctor_department_crosswalk, reports_sql.DOCTOR_DEPARTMENT_CROSSWALK_SQL),
+    ("specialization_load", reports.specialization_load, reports_sql.SPECIALIZATION_LOAD_SQL),
+    ("readmission_rate_by_age_band", reports.readmission_rate_by_age_band,
+     reports_sql.READMISSION_RATE_BY_AGE_BAND_SQL),
+    ("cost_by_department_month", reports.cost_by_department_month, reports_sql.COST_BY_DEPARTMENT_MONTH_SQL),
+    ("treatment_cost_by_treatment", reports.treatment_cost_by_treatment,
+     reports_sql.TREATMENT_COST_BY_TREATMENT_SQL),
+    ("check_relationships", quality.check_relationships, reports_sql.CHECK_RELATIONSHIPS_SQL),
+    ("classify_files", files.classify_files, reports_sql.CLASSIFY_FILES_SQL),
 ]
 
 

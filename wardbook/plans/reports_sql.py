@@ -101,3 +101,59 @@ WITH files AS (
 SELECT entity, source_file, run_date, count(*) AS rows, count(DISTINCT line_no) AS distinct_lines,
        max(line_no) AS last_line
 FROM files GROUP BY 1, 2, 3"""
+
+DOCTOR_MONTHLY_LOAD_SQL = _query("""
+SELECT doctor_id, CAST(date_trunc('month', admission_date) AS DATE) AS admission_month, count(*) AS admissions,
+       count(DISTINCT patient_id) AS distinct_patients, CAST(sum(length_of_stay) AS BIGINT) AS bed_days
+FROM fact GROUP BY 1, 2""")
+
+DOCTOR_DEPARTMENT_CROSSWALK_SQL = _query("""
+SELECT doctor_id, department_id, count(*) AS admissions, min(admission_date) AS first_admission_date,
+       max(admission_date) AS last_admission_date,
+       count(*) / sum(count(*)) OVER (PARTITION BY doctor_id) AS share_of_doctor
+FROM fact GROUP BY 1, 2""")
+
+SPECIALIZATION_LOAD_SQL = _query("""
+SELECT d.specialization, count(DISTINCT f.doctor_id) AS doctors, count(*) AS admissions,
+       CAST(sum(f.length_of_stay) AS BIGINT) AS bed_days, count(*) / count(DISTINCT f.doctor_id) AS admissions_per_doctor
+FROM fact f LEFT JOIN dim_doctors d USING (doctor_id) GROUP BY 1""")
+
+READMISSION_RATE_BY_AGE_BAND_SQL = _query("""
+SELECT p.age_band, count(*) AS admissions, count(*) FILTER (WHERE f.readmission_flag) AS readmissions,
+       count(*) FILTER (WHERE f.readmission_flag) / count(*) AS readmission_rate
+FROM fact f LEFT JOIN dim_patients p USING (patient_id) GROUP BY 1""")
+
+COST_BY_DEPARTMENT_MONTH_SQL = _query("""
+SELECT f.department_id, CAST(date_trunc('month', f.admission_date) AS DATE) AS admission_month, count(*) AS admissions,
+       count(t.treatment_id) AS priced_admissions, count(*) - count(t.treatment_id) AS unpriced_admissions,
+       CAST(coalesce(sum(round(t.treatment_cost, 2)), 0) AS DECIMAL(18, 2)) AS total_cost
+FROM fact f LEFT JOIN dim_treatments t USING (treatment_id) GROUP BY 1, 2""")
+
+TREATMENT_COST_BY_TREATMENT_SQL = _query("""
+SELECT f.treatment_id, t.treatment_name, t.cost_band, count(*) AS admissions,
+       CAST(sum(round(t.treatment_cost, 2)) AS DECIMAL(18, 2)) AS total_cost, avg(t.treatment_cost) AS avg_cost
+FROM fact f LEFT JOIN dim_treatments t USING (treatment_id) GROUP BY 1, 2, 3""")
+
+CHECK_RELATIONSHIPS_SQL = _query("""
+SELECT admission_id, admission_date, 'patient_id' AS column_name, patient_id AS key_value FROM fact
+WHERE patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM dim_patients WHERE patient_id IS NOT NULL)
+UNION ALL
+SELECT admission_id, admission_date, 'doctor_id', doctor_id FROM fact
+WHERE doctor_id IS NOT NULL AND doctor_id NOT IN (SELECT doctor_id FROM dim_doctors WHERE doctor_id IS NOT NULL)
+UNION ALL
+SELECT admission_id, admission_date, 'department_id', department_id FROM fact
+WHERE department_id IS NOT NULL
+  AND department_id NOT IN (SELECT department_id FROM dim_departments WHERE department_id IS NOT NULL)
+UNION ALL
+SELECT admission_id, admission_date, 'treatment_id', treatment_id FROM fact
+WHERE treatment_id IS NOT NULL
+  AND treatment_id NOT IN (SELECT treatment_id FROM dim_treatments WHERE treatment_id IS NOT NULL)""")
+
+CLASSIFY_FILES_SQL = """
+SELECT file_path,
+       CASE WHEN lower(file_path) LIKE '%admissions%' THEN 'admissions'
+            WHEN lower(file_path) LIKE '%patients%' THEN 'patients'
+            WHEN lower(file_path) LIKE '%doctors%' THEN 'doctors'
+            WHEN lower(file_path) LIKE '%departments%' THEN 'departments'
+            WHEN lower(file_path) LIKE '%treatments%' THEN 'treatments' END AS entity
+FROM inbox_files"""

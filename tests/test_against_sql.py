@@ -56,6 +56,16 @@ CASES = [
      reports_sql.TREATMENT_COST_BY_TREATMENT_SQL),
     ("check_relationships", quality.check_relationships, reports_sql.CHECK_RELATIONSHIPS_SQL),
     ("classify_files", files.classify_files, reports_sql.CLASSIFY_FILES_SQL),
+    ("age_gender_mix_by_department", reports.age_gender_mix_by_department,
+     reports_sql.AGE_GENDER_MIX_BY_DEPARTMENT_SQL),
+    ("city_catchment_by_department", reports.city_catchment_by_department,
+     reports_sql.CITY_CATCHMENT_BY_DEPARTMENT_SQL),
+    ("top_doctors_by_bed_days", reports.top_doctors_by_bed_days, reports_sql.TOP_DOCTORS_BY_BED_DAYS_SQL),
+    ("treatment_cost_by_band", reports.treatment_cost_by_band, reports_sql.TREATMENT_COST_BY_BAND_SQL),
+    ("check_unique_keys", quality.check_unique_keys, reports_sql.CHECK_UNIQUE_KEYS_SQL),
+    ("orphan_reference_report", quality.orphan_reference_report, reports_sql.ORPHAN_REFERENCE_REPORT_SQL),
+    ("admissions_rollup", reports.admissions_rollup, reports_sql.ADMISSIONS_ROLLUP_SQL),
+    ("average_daily_census", reports.average_daily_census, reports_sql.AVERAGE_DAILY_CENSUS_SQL),
 ]
 
 

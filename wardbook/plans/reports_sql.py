@@ -157,3 +157,60 @@ SELECT file_path,
             WHEN lower(file_path) LIKE '%departments%' THEN 'departments'
             WHEN lower(file_path) LIKE '%treatments%' THEN 'treatments' END AS entity
 FROM inbox_files"""
+
+AGE_GENDER_MIX_BY_DEPARTMENT_SQL = _query("""
+SELECT f.department_id, p.age_band, p.gender, count(*) AS admissions, count(DISTINCT f.patient_id) AS distinct_patients
+FROM fact f LEFT JOIN dim_patients p USING (patient_id) GROUP BY 1, 2, 3""")
+
+CITY_CATCHMENT_BY_DEPARTMENT_SQL = _query("""
+SELECT f.department_id, p.city, count(*) AS admissions, count(DISTINCT f.patient_id) AS distinct_patients,
+       count(*) / sum(count(*)) OVER (PARTITION BY f.department_id) AS share_in_department
+FROM fact f LEFT JOIN dim_patients p USING (patient_id) GROUP BY 1, 2""")
+
+TOP_DOCTORS_BY_BED_DAYS_SQL = _query("""
+SELECT specialization, doctor_id, name, bed_days, admissions, CAST(bed_days_rank AS INTEGER) AS bed_days_rank
+FROM (SELECT d.specialization, f.doctor_id, d.name, CAST(sum(f.length_of_stay) AS BIGINT) AS bed_days,
+             count(*) AS admissions,
+             rank() OVER (PARTITION BY d.specialization ORDER BY sum(f.length_of_stay) DESC) AS bed_days_rank
+      FROM fact f LEFT JOIN dim_doctors d USING (doctor_id) GROUP BY 1, 2, 3)
+WHERE bed_days_rank <= 5""")
+
+TREATMENT_COST_BY_BAND_SQL = _query("""
+SELECT t.cost_band, count(*) AS admissions, CAST(sum(round(t.treatment_cost, 2)) AS DECIMAL(18, 2)) AS total_cost,
+       avg(t.treatment_cost) AS avg_cost
+FROM fact f LEFT JOIN dim_treatments t USING (treatment_id) GROUP BY 1""")
+
+CHECK_UNIQUE_KEYS_SQL = _query("""
+SELECT 'fact_admissions' AS table_name, 'admission_id' AS column_name, admission_id AS key_value,
+       count(*) AS occurrences
+FROM fact WHERE admission_id IS NOT NULL GROUP BY admission_id HAVING count(*) > 1
+UNION ALL SELECT 'dim_patients', 'patient_id', patient_id, count(*) FROM dim_patients
+WHERE patient_id IS NOT NULL GROUP BY patient_id HAVING count(*) > 1
+UNION ALL SELECT 'dim_doctors', 'doctor_id', doctor_id, count(*) FROM dim_doctors
+WHERE doctor_id IS NOT NULL GROUP BY doctor_id HAVING count(*) > 1
+UNION ALL SELECT 'dim_departments', 'department_id', department_id, count(*) FROM dim_departments
+WHERE department_id IS NOT NULL GROUP BY department_id HAVING count(*) > 1
+UNION ALL SELECT 'dim_treatments', 'treatment_id', treatment_id, count(*) FROM dim_treatments
+WHERE treatment_id IS NOT NULL GROUP BY treatment_id HAVING count(*) > 1""")
+
+ORPHAN_REFERENCE_REPORT_SQL = WITH_ALL.rstrip() + ",\norphans AS (" + CHECK_RELATIONSHIPS_SQL[len(WITH_ALL):] + """)
+SELECT column_name, key_value, count(*) AS fact_rows, min(admission_date) AS first_admission_date,
+       max(admission_date) AS last_admission_date
+FROM orphans GROUP BY 1, 2"""
+
+ADMISSIONS_ROLLUP_SQL = _query("""
+SELECT concat_ws(',', CASE WHEN grouping(department_id) = 0 THEN 'department_id' END,
+                      CASE WHEN grouping(admission_year) = 0 THEN 'admission_year' END,
+                      CASE WHEN grouping(cost_band) = 0 THEN 'cost_band' END) AS level,
+       department_id, CAST(admission_year AS INTEGER) AS admission_year, cost_band,
+       count(*) AS admissions, CAST(sum(length_of_stay) AS BIGINT) AS bed_days
+FROM (SELECT f.department_id, year(f.admission_date) AS admission_year, t.cost_band, f.length_of_stay
+      FROM fact f LEFT JOIN dim_treatments t USING (treatment_id))
+GROUP BY CUBE (department_id, admission_year, cost_band)""")
+
+AVERAGE_DAILY_CENSUS_SQL = WITH_ALL.rstrip() + ",\noccupancy AS (" + DEPARTMENT_OCCUPANCY_SQL[len(WITH_ALL):] + """)
+SELECT department_id, CAST(date_trunc('month', census_date) AS DATE) AS census_month,
+       CAST(sum(occupied_beds) AS BIGINT) AS bed_days,
+       CAST(day(last_day(min(census_date))) AS INTEGER) AS days_in_month,
+       sum(occupied_beds) / day(last_day(min(census_date))) AS avg_daily_census
+FROM occupancy GROUP BY 1, 2"""

@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_same_rows
 from wardbook.entities import FACT_COLUMNS
-from wardbook.plans import files, intake, intake_sql, marts, marts_sql, quality, reports, reports_sql
+from wardbook.plans import files, intake, intake_sql, marts, marts_sql, merging, quality, reports, reports_sql
 
 CASES = [
     ("clean_patients", marts.clean_patients, marts_sql.CLEAN_PATIENTS_SQL),
@@ -66,6 +66,12 @@ CASES = [
     ("orphan_reference_report", quality.orphan_reference_report, reports_sql.ORPHAN_REFERENCE_REPORT_SQL),
     ("admissions_rollup", reports.admissions_rollup, reports_sql.ADMISSIONS_ROLLUP_SQL),
     ("average_daily_census", reports.average_daily_census, reports_sql.AVERAGE_DAILY_CENSUS_SQL),
+    ("peak_census_by_department", reports.peak_census_by_department, reports_sql.PEAK_CENSUS_BY_DEPARTMENT_SQL),
+    ("check_not_null", quality.check_not_null, reports_sql.CHECK_NOT_NULL_SQL),
+    ("check_nonnegative_ranges", quality.check_nonnegative_ranges, reports_sql.CHECK_NONNEGATIVE_RANGES_SQL),
+    ("upsert_dim_patients", merging.upsert_dim_patients, reports_sql.UPSERT_DIM_PATIENTS_SQL),
+    ("patient_history_scd2", intake.patient_history_scd2, reports_sql.PATIENT_HISTORY_SCD2_SQL),
+    ("merge_daily_admissions", merging.merge_daily_admissions, reports_sql.MERGE_DAILY_ADMISSIONS_SQL),
 ]
 
 

@@ -214,3 +214,56 @@ SELECT department_id, CAST(date_trunc('month', census_date) AS DATE) AS census_m
        CAST(day(last_day(min(census_date))) AS INTEGER) AS days_in_month,
        sum(occupied_beds) / day(last_day(min(census_date))) AS avg_daily_census
 FROM occupancy GROUP BY 1, 2"""
+
+PEAK_CENSUS_BY_DEPARTMENT_SQL = WITH_ALL.rstrip() + ",\noccupancy AS (" + DEPARTMENT_OCCUPANCY_SQL[len(WITH_ALL):] + """)
+SELECT department_id, any_value(department_name) AS department_name, max(occupied_beds) AS peak_beds,
+       min(census_date) FILTER (WHERE occupied_beds = peak) AS first_peak_date,
+       count(*) FILTER (WHERE occupied_beds = peak) AS days_at_peak, count(*) AS occupied_days,
+       sum(occupied_beds) / count(*) AS avg_occupied_beds
+FROM (SELECT *, max(occupied_beds) OVER (PARTITION BY department_id) AS peak FROM occupancy)
+GROUP BY department_id"""
+
+CHECK_NOT_NULL_SQL = _query("""
+SELECT 'fact_admissions' AS table_name, c AS column_name, n AS null_rows FROM (
+    SELECT 'admission_id' AS c, count(*) FILTER (WHERE admission_id IS NULL) AS n FROM fact
+    UNION ALL SELECT 'patient_id', count(*) FILTER (WHERE patient_id IS NULL) FROM fact
+    UNION ALL SELECT 'doctor_id', count(*) FILTER (WHERE doctor_id IS NULL) FROM fact
+    UNION ALL SELECT 'department_id', count(*) FILTER (WHERE department_id IS NULL) FROM fact
+    UNION ALL SELECT 'treatment_id', count(*) FILTER (WHERE treatment_id IS NULL) FROM fact
+    UNION ALL SELECT 'length_of_stay', count(*) FILTER (WHERE length_of_stay IS NULL) FROM fact)
+UNION ALL SELECT 'dim_patients', 'patient_id', count(*) FILTER (WHERE patient_id IS NULL) FROM dim_patients
+UNION ALL SELECT 'dim_doctors', 'doctor_id', count(*) FILTER (WHERE doctor_id IS NULL) FROM dim_doctors
+UNION ALL SELECT 'dim_departments', 'department_id', count(*) FILTER (WHERE department_id IS NULL) FROM dim_departments
+UNION ALL SELECT 'dim_treatments', 'treatment_id', count(*) FILTER (WHERE treatment_id IS NULL) FROM dim_treatments""")
+
+CHECK_NONNEGATIVE_RANGES_SQL = _query("""
+SELECT 'fact_admissions' AS table_name, 'length_of_stay' AS column_name, admission_id AS row_key,
+       CAST(length_of_stay AS DOUBLE) AS value
+FROM fact WHERE length_of_stay < 0
+UNION ALL
+SELECT 'dim_treatments', 'treatment_cost', treatment_id, treatment_cost FROM dim_treatments WHERE treatment_cost < 0""")
+
+UPSERT_DIM_PATIENTS_SQL = _query("""
+SELECT d.patient_id, d.age, d.gender, d.city, d.age_band, r.first_run_date, r.last_run_date
+FROM dim_patients d JOIN (SELECT patient_id, min(run_date) AS first_run_date, max(run_date) AS last_run_date
+                          FROM clean_patients GROUP BY 1) r USING (patient_id)""")
+
+PATIENT_HISTORY_SCD2_SQL = _query("""
+SELECT patient_id, CAST(row_number() OVER w AS INTEGER) AS version, age, gender, city, run_date AS valid_from,
+       lead(run_date) OVER w AS valid_to, lead(run_date) OVER w IS NULL AS is_current
+FROM (SELECT *, lag((age, gender, city)) OVER (PARTITION BY patient_id ORDER BY run_date, source_file, line_no) AS prev,
+             row_number() OVER (PARTITION BY patient_id ORDER BY run_date, source_file, line_no) AS rn
+      FROM clean_patients)
+WHERE rn = 1 OR prev IS DISTINCT FROM (age, gender, city)
+WINDOW w AS (PARTITION BY patient_id ORDER BY run_date, source_file, line_no)""")
+
+MERGE_DAILY_ADMISSIONS_SQL = _query("""
+SELECT admission_id, patient_id, doctor_id, department_id, treatment_id, admission_date, discharge_date,
+       length_of_stay,
+       coalesce(admission_date - lag(admission_date) OVER (PARTITION BY patient_id ORDER BY admission_date, admission_id)
+                <= 30, false) AS readmission_flag,
+       versions, last_run_date
+FROM (SELECT *, count(*) OVER (PARTITION BY admission_id) AS versions,
+             max(run_date) OVER (PARTITION BY admission_id) AS last_run_date
+      FROM valid
+      QUALIFY row_number() OVER (PARTITION BY admission_id ORDER BY run_date DESC, source_file DESC, line_no DESC) = 1)""")

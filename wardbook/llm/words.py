@@ -45,20 +45,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK) -> Iterator[pa.RecordBatch]:
-    """The batch in slices whose texts hold about `size` bytes each (a longer text stands alone)."""
-    if not batch.num_rows:
-        return
-    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+def slices(texts: pa.Array, size: int = CHUNK) -> Iterator[tuple[int, int]]:
+    """Starts and lengths of runs of texts that hold about `size` bytes each (a longer text stands alone)."""
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(lengths, dtype=np.int64)
     start = 0
-    while start < batch.num_rows:
+    while start < len(texts):
         used = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, used + size, "right")))
-        yield batch.slice(start, stop - start)
+        yield start, stop - start
         start = stop
 
 
+def chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about `size` bytes of text."""
+    for start, length in slices(batch.column(column), size):
+        yield batch.slice(start, length)
+
+
 @dataclass
 class Words:
     """The words of some texts: `bounds[i]:bounds[i + 1]` are those of text i."""
@@ -69,8 +73,9 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same for A-Z and a-z."""
+    def hashes(self, exact: bool = False) -> np.ndarray:
+        """A 64-bit hash of each word, the same for A-Z and a-z unless exact."""
+        values = _BYTE_VALUES if exact else _LOWER_VALUES
         out = np.empty(len(self.starts), np.uint64)
         first = 0
         while first < len(out):
@@ -79,7 +84,7 @@ class Words:
             length = int(self.ends[last - 1] - base)
             powers, inverses = (_POWERS, _INVERSES) if length <= len(_POWERS) else _odd_power_tables(length)
             sums = np.zeros(length + 1, np.uint64)
-            np.cumsum(_LOWER_VALUES[self.data[base : base + length]] * powers[:length], out=sums[1:])
+            np.cumsum(values[self.data[base : base + length]] * powers[:length], out=sums[1:])
             at = self.starts[first:last] - base
             out[first:last] = (sums[self.ends[first:last] - base] - sums[at]) * inverses[at]
             first = last

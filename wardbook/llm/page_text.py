@@ -13,11 +13,12 @@ import re
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardbook.llm.tables import stored
+from wardbook.llm.url_rules import url_host
 from wardbook.sources.tables import read_table
 
 CONTAINERS = frozenset("html body main article section div aside nav header footer form table tbody tr td center "
@@ -158,11 +159,6 @@ def text_by_path(pages: pa.Array, paths: pa.Array) -> pa.Array:
     return pa.array([text_at(parse(s.as_py() or ""), p.as_py()) for s, p in zip(pages, paths, strict=True)], pa.string())
 
 
-def host(url: str | Column) -> Column:
-    """The lower-cased host of a url; null without one."""
-    return F.lower(F.nullif(F.regexp_extract(url, r"^.*?://([^/?#]*)", 1), F.lit("")))
-
-
 def page_texts(pages: DataFrame) -> DataFrame:
     """The main text of every page (page_id, url, html): page_id, url, text and n_chars.
 
@@ -170,7 +166,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     empty line. A null or empty page has an empty text. Pages without a host
     take no part in a vote; of paths with equal votes the last in order wins.
     """
-    pages = pages.select("page_id", "url", "html", host("url").alias("host"))
+    pages = pages.select("page_id", "url", "html", F.nullif(url_host("url"), F.lit("")).alias("host"))
     votes = pages.where("host is not null").select("host", main_path("html").alias("path")).where("path is not null")
     counts = votes.groupBy("host", "path").count()
     winners = stored(counts.groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("path")), "host_paths")

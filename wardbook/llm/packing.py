@@ -14,6 +14,9 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
+from itertools import filterfalse
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -28,13 +31,15 @@ from wardbook.sources.tables import read_table
 CAPACITY = 4096
 END_OF_TEXT = 2
 GROUP = 1024
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 600_000
+# A-Z become a-z, and tabs and line breaks become spaces.
+_PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"\t\n\r", bytes(range(97, 123)) + b"   ")
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 
 
 class WordTokenizer:
-    """Encodes texts word by word with a public tokenizer that drops white space.
+    """Encodes texts word by word with a public tokenizer that drops white space and case.
 
     Such a tokenizer gives a text the ids of its words, one word after
     another, so words met before need no second encoding.
@@ -45,26 +50,56 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
 
+    def _learn(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Learn words of letters only from one encoding: each ends at its only word-end token."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) != len(words):
+            return self._learn(words)
+        data = ids.tobytes()
+        stops = (4 * ends).tolist()
+        self.known.update(zip(words, map(data.__getitem__, map(slice, [0, *stops], stops)), strict=True))
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+        split = [t.encode().translate(_PLAIN).decode().split(" ") for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {"": b""}
-        new = list(set().union(*split) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        new = [*filterfalse(self.known.__contains__, set().union(*split))]
+        stems = [w.rstrip(punctuation) for w in new]
+        marked = [(w, stem, w[len(stem) :]) for w, stem in zip(new, stems, strict=True) if w != stem and stem.isalpha()]
+        letters = {stem for stem in stems if stem.isalpha()}
+        others = {w for w, stem in zip(new, stems, strict=True) if not stem.isalpha()}.union(tail for _, _, tail in marked)
+        self._learn([*filterfalse(self.known.__contains__, others)])
+        letters = [*filterfalse(self.known.__contains__, letters)]
+        for start in range(0, len(letters), 2000):
+            self._learn_letters(letters[start : start + 2000])
+        for word, stem, tail in marked:
+            self.known[word] = self.known[stem] + self.known[tail]
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker, with the words it remembers."""
+    return WordTokenizer(path)
+
+
 def _pieces(tokenizer_path: str, capacity: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
-            for part in chunks(batch, "text", 1 << 20):
+            for part in chunks(batch, "text"):
                 rows = []
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.encode(texts), strict=True):

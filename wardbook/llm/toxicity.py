@@ -21,7 +21,7 @@ from wardbook.sources.tables import read_table
 
 # The model is fitted on about this many labelled documents, chosen by a hash
 # of their ids, none longer than the bytes below. All documents are scored.
-TRAINING_DOCUMENTS = 16_000
+TRAINING_DOCUMENTS = 6_000
 TRAINING_BYTES = 12_000
 MIN_DOCUMENTS = 3
 STEPS = 400
@@ -56,7 +56,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 part.column("toxic"),
                 pa.ListArray.from_arrays(cuts, pa.array(words.hashes().view(np.int64))),
-                pa.ListArray.from_arrays(cuts, pa.array(_sentences(words), pa.int64())),
+                pa.ListArray.from_arrays(cuts, pa.array(_sentences(words), pa.int32())),
             ], ["toxic", "words", "sentences"])
 
 
@@ -113,11 +113,11 @@ def train(docs: DataFrame, labels: DataFrame) -> SentenceModel:
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = docs.where(F.octet_length("text") <= TRAINING_BYTES).select("doc_id", "text")
     rows = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInArrow(
-        _features, "toxic int, words array<long>, sentences array<long>").toArrow()
+        _features, "toxic int, words array<long>, sentences array<int>").toArrow()
     lists = rows["words"].combine_chunks(), rows["sentences"].combine_chunks()
     sizes = np.diff(lists[0].offsets.to_numpy())
     document = np.repeat(np.arange(len(sizes)), sizes)
-    sentence = lists[1].flatten().to_numpy()
+    sentence = lists[1].flatten().to_numpy().astype(np.int64)
     return fit((rows["toxic"].to_numpy() > 0).astype(float), document, document * (1 << 32) + sentence,
                lists[0].flatten().to_numpy().view(np.uint64))
 

@@ -21,7 +21,7 @@ from wardbook.sources.tables import read_table
 
 # The model is fitted on about this many labelled documents, chosen by a hash
 # of their ids, none longer than the bytes below. All documents are scored.
-TRAINING_DOCUMENTS = 6_000
+TRAINING_DOCUMENTS = 8_000
 TRAINING_BYTES = 12_000
 MIN_DOCUMENTS = 3
 STEPS = 400
@@ -96,7 +96,7 @@ def fit(toxic: np.ndarray, document: np.ndarray, sentence: np.ndarray, words: np
                        + plain * np.log1p(-quiet) + np.log1p(-hidden))
         push = np.where(toxic > 0, clean / np.maximum(1 - clean, 1e-9), -1.0)
         slope = push[home] * chance
-        gradient = np.append(np.bincount(word, slope[own], len(telling)) - 0.03 * weights,
+        gradient = np.append(np.bincount(word, slope[own], len(telling)) - 0.005 * weights,
                              slope.sum() + (push * plain).sum() * quiet)
         leak += 0.1 * np.sign((push * hidden).sum()) * min(1.0, abs((push * hidden).mean()) * 20)
         first = 0.9 * first + 0.1 * gradient

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 SPACES = b" \t\n\x0b\x0c\r"
 SEGMENT = 1 << 15
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 
 
 def _odd_power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:

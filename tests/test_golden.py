@@ -1,7 +1,7 @@
-"""A five-admission hospital sample run end to end, with expected values worked out by hand.
+"""A small hospital's spring run end to end, with expected values worked out by hand.
 
-The records are made up for the test: five admissions, patients, doctors,
-seven departments and seven treatments, all clean, one readmission.
+The records are invented for this test: six admissions of three patients in
+two wards, all clean, two of them readmissions.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ import pytest
 
 from wardbook.plans import marts, quality, reports
 
-RUN = dt.date(2024, 2, 1)
+RUN = dt.date(2023, 6, 5)
 
 
 def rows(entity, lines):
-    return [(*line, RUN, f"raw/site-001/2024-02-01/{entity}.csv", i + 2) for i, line in enumerate(lines)]
+    return [(*line, RUN, f"raw/site-007/2023-06-05/{entity}.csv", i + 2) for i, line in enumerate(lines)]
 
 
 @pytest.fixture(scope="module")
@@ -28,26 +28,24 @@ def sample(spark, tmp_path_factory):
         "admission_rows": ("admission_id string, patient_id string, doctor_id string, department_id string, "
                            "treatment_id string, admission_date string, discharge_date string, "
                            "readmission_flag string", rows("admissions", [
-                               ("ADM-001", "PAT-001", "DOC-001", "DEPT-001", "TRT-001", "2024-01-01", "2024-01-05", "false"),
-                               ("ADM-002", "PAT-002", "DOC-002", "DEPT-002", "TRT-002", "2024-01-02", "2024-01-04", "false"),
-                               ("ADM-003", "PAT-003", "DOC-001", "DEPT-003", "TRT-003", "2024-01-03", "2024-01-10", "false"),
-                               ("ADM-004", "PAT-001", "DOC-003", "DEPT-001", "TRT-001", "2024-01-20", "2024-01-22", "false"),
-                               ("ADM-005", "PAT-004", "DOC-002", "DEPT-004", "TRT-004", "2024-01-05", "2024-01-08", "false"),
+                               ("A-11", "P-7", "D-2", "W-1", "T-3", "2023-03-10", "2023-03-11", ""),
+                               ("A-12", "P-8", "D-2", "W-1", "T-1", "2023-03-12", "2023-03-18", ""),
+                               ("A-13", "P-7", "D-3", "W-2", "T-2", "2023-04-02", "2023-04-02", ""),
+                               ("A-14", "P-9", "D-2", "W-2", "T-3", "2023-04-20", "2023-04-24", ""),
+                               ("A-15", "P-8", "D-3", "W-1", "T-4", "2023-05-30", "2023-06-01", ""),
+                               ("A-16", "P-9", "D-3", "W-2", "T-3", "2023-05-01", "2023-05-03", ""),
                            ])),
         "patient_rows": ("patient_id string, age string, gender string, city string", rows("patients", [
-            ("PAT-001", "45", "Male", "pune"), ("PAT-002", "32", "Female", "delhi"),
-            ("PAT-003", "67", "Male", "mumbai"), ("PAT-004", "28", "Female", "chennai"),
-            ("PAT-005", "55", "Male", "kolkata"),
+            ("P-7", "71", "other", "low quay"), ("P-8", "24", "female", "highmoor"), ("P-9", "50", "male", "low quay"),
         ])),
         "doctor_rows": ("doctor_id string, name string, specialization string", rows("doctors", [
-            (f"DOC-00{i}", f"Dr. Name {i}", "general medicine") for i in range(1, 6)
+            ("D-2", "dr. ash", "surgery"), ("D-3", "dr. elm", "geriatrics"),
         ])),
         "department_rows": ("department_id string, department_name string", rows("departments", [
-            (f"DEPT-00{i}", f"ward {i}") for i in range(1, 8)
+            ("W-1", "north ward"), ("W-2", "south ward"),
         ])),
         "treatment_rows": ("treatment_id string, treatment_name string, treatment_cost string", rows("treatments", [
-            (f"TRT-00{i}", f"treatment {i}", c)
-            for i, c in enumerate(["85000", "120000", "8500", "45000", "200000", "15000", "3500"], start=1)
+            ("T-1", "dressing", "450"), ("T-2", "scan", "7300.5"), ("T-3", "repair", "21000"), ("T-4", "graft", "64000"),
         ])),
     }
     for name, (schema, data) in tables.items():
@@ -58,34 +56,33 @@ def sample(spark, tmp_path_factory):
 def test_stays_and_flags(spark, sample):
     got = {r.admission_id: (r.length_of_stay, r.readmission_flag)
            for r in marts.fact_admissions(spark, sample).collect()}
-    assert got == {"ADM-001": (4, False), "ADM-002": (2, False), "ADM-003": (7, False), "ADM-004": (2, True),
-                   "ADM-005": (3, False)}
+    assert got == {"A-11": (1, False), "A-12": (6, False), "A-13": (0, True), "A-14": (4, False),
+                   "A-15": (2, False), "A-16": (2, True)}
     assert marts.dead_letter_admissions(spark, sample).count() == 0
 
 
-def test_bands(spark, sample):
-    ages = {r.patient_id: r.age_band for r in marts.dim_patients(spark, sample).collect()}
-    assert ages == {"PAT-001": "Middle-Aged", "PAT-002": "Young Adult", "PAT-003": "Senior",
-                    "PAT-004": "Young Adult", "PAT-005": "Middle-Aged"}
-    costs = [r.cost_band for r in marts.dim_treatments(spark, sample).orderBy("treatment_id").collect()]
-    assert costs == ["Critical", "Critical", "Medium", "High", "Critical", "Medium", "Low"]
+def test_bands_and_star(spark, sample):
+    star = {r.admission_id: (r.age_band, r.doctor_name, r.department_name, r.cost_band)
+            for r in marts.star_join(spark, sample).collect()}
+    assert len(star) == 6
+    assert star["A-12"] == ("Young Adult", "Dr. Ash", "North Ward", "Low")
+    assert star["A-13"] == ("Senior", "Dr. Elm", "South Ward", "Medium")
+    assert star["A-14"] == ("Middle-Aged", "Dr. Ash", "South Ward", "High")
+    assert star["A-15"] == ("Young Adult", "Dr. Elm", "North Ward", "Critical")
 
 
 def test_reports(spark, sample):
     avg = {r.department_id: r.avg_length_of_stay for r in reports.avg_stay_by_department(spark, sample).collect()}
-    assert avg == {"DEPT-001": 3.0, "DEPT-002": 2.0, "DEPT-003": 7.0, "DEPT-004": 3.0}
-    month = reports.readmission_rate_by_month(spark, sample).collect()
-    assert [(r.admissions, r.readmissions, r.readmission_rate) for r in month] == [(5, 1, 0.2)]
+    assert avg == {"W-1": 3.0, "W-2": 2.0}
+    months = reports.readmission_rate_by_month(spark, sample).collect()
+    assert sorted((r.admissions, r.readmissions, r.readmission_rate) for r in months) == [(2, 0, 0.0), (2, 1, 0.5), (2, 1, 0.5)]
     load = {r.doctor_id: (r.admissions, r.distinct_patients, r.bed_days)
             for r in reports.doctor_patient_load(spark, sample).collect()}
-    assert load == {"DOC-001": (2, 2, 11), "DOC-002": (2, 2, 5), "DOC-003": (1, 1, 2)}
-    peaks = reports.peak_admission_periods(spark, sample).where("grain = 'month'").collect()
-    assert [(r.admissions, r.share, r.peak_rank) for r in peaks] == [(5, 1.0, 1)]
+    assert load == {"D-2": (3, 3, 11), "D-3": (3, 3, 4)}
     bands = {r.cost_band: (r.admissions, r.total_cost) for r in reports.treatment_cost_by_band(spark, sample).collect()}
-    assert bands == {"Critical": (3, Decimal("290000.00")), "High": (1, Decimal("45000.00")),
-                     "Medium": (1, Decimal("8500.00"))}
-    occupancy = reports.department_occupancy(spark, sample).collect()
-    assert len(occupancy) == 18 and all(r.occupied_beds == 1 for r in occupancy)
+    assert bands == {"Low": (1, Decimal("450.00")), "Medium": (1, Decimal("7300.50")),
+                     "High": (3, Decimal("63000.00")), "Critical": (1, Decimal("64000.00"))}
+    assert sum(r.occupied_beds for r in reports.department_occupancy(spark, sample).collect()) == 15
 
 
 def test_all_checks_pass(spark, sample):

@@ -43,7 +43,7 @@ def strip_text(c: Column | str) -> Column:
 def capitalize_first(c: Column | str) -> Column:
     """Upper-case the first character and lower-case all the others."""
     c = _col(c)
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substr(c, F.lit(2))))
 
 
 def title_case(c: Column | str) -> Column:

@@ -5,12 +5,12 @@ Layout under an output root ``out``:
 - ``staging/<entity>``: typed cleaned rows with lineage, partitioned by run_date;
 - ``dead_letters``: rejected admission rows with reasons, partitioned by run_date;
 - ``audit``: one appended row per (load, run_date, entity): rows read, loaded, rejected;
+- ``completed``: one appended row per run date whose load has finished;
 - ``mart/<table>``: the fact (partitioned by admission month) and four dimensions.
 
-Validation happens before any write. The audit row of a run date is written
-last, so it is the record that the date's load finished; a restart skips
-dates that have one and rewrites the others, whose partial output the
-partition overwrite replaces.
+Validation happens before any write. The completion record of a run date is
+written last; a restart skips dates that have one and rewrites the others,
+whose partial output the partition overwrite replaces.
 """
 
 from __future__ import annotations
@@ -23,16 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook import sinks
-from wardbook.entities import ENTITIES
+from wardbook.entities import BY_NAME, ENTITIES, FACT_COLUMNS
 from wardbook.operators import cleansing, dimensions, quality
 from wardbook.plans import marts
-from wardbook.session import work_dir
+from wardbook.session import checkpoint_root, work_dir
 from wardbook.sources import inbox
 from wardbook.sources.tables import read_received, read_table
 
 STAGING = "staging"
 DEAD_LETTERS = "dead_letters"
 AUDIT = "audit"
+COMPLETED = "completed"
 MART = "mart"
 
 AUDIT_COLUMNS = ("run_date", "entity", "rows_read", "rows_loaded", "rows_rejected")
@@ -42,6 +43,20 @@ def _staging(entity: str) -> str:
     return f"{STAGING}/{entity}"
 
 
+def clean_rows(entity: str, raw: DataFrame, stamp=None) -> DataFrame:
+    """An entity's typed rows as staging keeps them."""
+    if entity == "admissions":
+        return cleansing.valid_admissions(cleansing.tag_admissions(raw), stamp)
+    return cleansing.CLEANERS[entity](raw)
+
+
+def staged(spark: SparkSession, out: str, entity: str) -> DataFrame:
+    """An entity's staging table; empty if nothing was loaded."""
+    columns = ", ".join(f"{c} string" for c in BY_NAME[entity].columns)
+    nothing = spark.createDataFrame([], f"{columns}, run_date date, source_file string, line_no bigint")
+    return sinks.read_table(spark, out, _staging(entity), clean_rows(entity, nothing).schema)
+
+
 def _dates_literal(run_dates: Iterable | None):
     return None if run_dates is None else sorted({str(d) for d in run_dates})
 
@@ -60,16 +75,9 @@ def load_entities(spark: SparkSession, root: str, out: str, run_dates: Iterable
     for e in ENTITIES:
         raw = read_received(spark, root, e.name, dates)
         if e.name == "admissions":
-            tagged = cleansing.tag_admissions(raw)
-            clean = cleansing.valid_admissions(tagged, stamp)
-            rejects = cleansing.rejected_admissions(tagged)
-            _write_dead_letters(spark, rejects, out, dates)
-        else:
-            clean = cleansing.CLEANERS[e.name](raw)
-        if replace == "all":
-            sinks.write_table(clean.repartition("run_date"), out, _staging(e.name))
-        else:
-            sinks.write_partitions(clean, out, _staging(e.name), ["run_date"], ["source_file", "line_no"])
+            _write_dead_letters(spark, cleansing.rejected_admissions(cleansing.tag_admissions(raw)), out, dates)
+        sinks.write_partitions(clean_rows(e.name, raw, stamp), out, _staging(e.name), ["run_date"],
+                               ["source_file", "line_no"], "all" if replace == "all" else "found")
     audit = audit_counts(spark, root, out, dates)
     if record_audit:
         load_id = uuid.uuid4().hex
@@ -77,6 +85,9 @@ def load_entities(spark: SparkSession, root: str, out: str, run_dates: Iterable
             audit.withColumns({"load_id": F.lit(load_id), "loaded_at": F.lit(stamp).cast("timestamp")}),
             out, AUDIT, mode="append",
         )
+        finished = audit.select("run_date").distinct() if dates is None else spark.createDataFrame(
+            [(dt.date.fromisoformat(d),) for d in dates], "run_date date")
+        sinks.write_table(finished, out, COMPLETED, mode="append")
     return audit
 
 
@@ -98,13 +109,13 @@ def audit_counts(spark: SparkSession, root: str, out: str, dates=None) -> DataFr
         read = read_received(spark, root, e.name, dates).groupBy("run_date").agg(
             F.count(F.lit(1)).alias("rows_read")
         )
-        loaded = sinks.read_table(spark, out, _staging(e.name))
+        loaded = sinks.read_table(spark, out, _staging(e.name), "run_date date")
         if dates is not None:
             loaded = loaded.where(F.col("run_date").isin(*[F.lit(d).cast("date") for d in dates]))
         loaded = loaded.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows_loaded"))
         counts = read.join(loaded, "run_date", "left")
         if e.name == "admissions":
-            dead = sinks.read_table(spark, out, DEAD_LETTERS)
+            dead = sinks.read_table(spark, out, DEAD_LETTERS, "run_date date")
             if dates is not None:
                 dead = dead.where(F.col("run_date").isin(*[F.lit(d).cast("date") for d in dates]))
             counts = counts.join(
@@ -127,29 +138,26 @@ def load_star_schema_into(spark: SparkSession, root: str, out: str, run_dates: I
                           ingested_at=None) -> DataFrame:
     """Load a set of run dates into ``out``; one row per entity with read/loaded/rejected counts."""
     load_entities(spark, root, out, run_dates, ingested_at, replace="all")
-    dates = _dates_literal(run_dates)
-    return audit_counts(spark, root, out, dates).groupBy("entity").agg(
-        F.sum("rows_read").cast("bigint").alias("rows_read"),
-        F.sum("rows_loaded").cast("bigint").alias("rows_loaded"),
-        F.sum("rows_rejected").cast("bigint").alias("rows_rejected"),
-    )
+    counts = audit_counts(spark, root, out, _dates_literal(run_dates))
+    columns = ("rows_read", "rows_loaded", "rows_rejected")
+    nothing = spark.createDataFrame([(None, e.name, 0, 0, 0) for e in ENTITIES], counts.schema)
+    return counts.union(nothing).groupBy("entity").agg(*[F.sum(c).cast("bigint").alias(c) for c in columns])
 
 
 def build_marts_from_staging(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """Rebuild and write the five marts from the staging tables; return them read back."""
-    staged = {e.name: sinks.read_table(spark, out, _staging(e.name)) for e in ENTITIES}
     built = {
-        "fact_admissions": marts.fact_from_clean(staged["admissions"]),
-        "dim_patients": dimensions.dim_patients(staged["patients"]),
-        "dim_doctors": dimensions.dim_doctors(staged["doctors"]),
-        "dim_departments": dimensions.dim_departments(staged["departments"]),
-        "dim_treatments": dimensions.dim_treatments(staged["treatments"]),
+        "fact_admissions": marts.fact_from_clean(staged(spark, out, "admissions"), with_run_date=True),
+        "dim_patients": dimensions.dim_patients(staged(spark, out, "patients")),
+        "dim_doctors": dimensions.dim_doctors(staged(spark, out, "doctors")),
+        "dim_departments": dimensions.dim_departments(staged(spark, out, "departments")),
+        "dim_treatments": dimensions.dim_treatments(staged(spark, out, "treatments")),
     }
     sinks.write_fact(built["fact_admissions"], out, f"{MART}/fact_admissions")
     for name in ("dim_patients", "dim_doctors", "dim_departments", "dim_treatments"):
         sinks.write_table(built[name], out, f"{MART}/{name}")
-    result = {name: sinks.read_table(spark, out, f"{MART}/{name}") for name in built}
-    result["fact_admissions"] = result["fact_admissions"].drop("admission_month")
+    result = {name: sinks.read_table(spark, out, f"{MART}/{name}", frame.schema) for name, frame in built.items()}
+    result["fact_admissions"] = result["fact_admissions"].select(*FACT_COLUMNS)
     return result
 
 
@@ -174,15 +182,8 @@ def nightly_run_into(spark: SparkSession, root: str, out: str, run_date: str | d
 
 
 def completed_dates(spark: SparkSession, out: str) -> set[str]:
-    """Run dates with an audit record for all five entities."""
-    if not sinks.table_exists(spark, out, AUDIT):
-        return set()
-    rows = (
-        sinks.read_table(spark, out, AUDIT).groupBy("run_date")
-        .agg(F.count_distinct("entity").alias("n")).where(F.col("n") == len(ENTITIES))
-        .select("run_date").collect()
-    )
-    return {str(r[0]) for r in rows}
+    """Run dates whose load has finished."""
+    return {str(r[0]) for r in sinks.read_table(spark, out, COMPLETED, "run_date date").distinct().collect()}
 
 
 def resume_load(spark: SparkSession, root: str, out: str, run_dates: Sequence, batch_size: int = 1,
@@ -241,9 +242,27 @@ def backfill_into(spark: SparkSession, root: str, out: str, first: str | None =
     """Rebuild the fact over an inclusive run-date range and write it to ``mart/fact_admissions``.
 
     The fact is computed in one pass over the range, so readmission look-back
-    spans all of it, and written partitioned by admission month with the
-    months it produces replaced. Returns the written fact, read back.
+    spans all of it. Every admission month that holds rows of the range, old
+    or new, is rewritten with the new rows and the rows of other run dates.
+    Returns the range's rows, read back.
     """
-    fact = marts.backfill_run_dates(spark, root, first, last, ingested_at)
-    sinks.write_fact(fact, out, f"{MART}/fact_admissions")
-    return sinks.read_table(spark, out, f"{MART}/fact_admissions").drop("admission_month")
+    checkpoint_root(spark)
+    name = f"{MART}/fact_admissions"
+    month = F.trunc("admission_date", "month").alias("admission_month")
+    new = marts.fact_from_clean(marts.clean_admissions(spark, root, ingested_at, None, first, last, with_flag=False),
+                                with_run_date=True)
+    stored = sinks.read_table(spark, out, name, new.schema)
+    in_range = F.lit(True)
+    if first is not None:
+        in_range &= F.col("run_date") >= F.lit(first).cast("date")
+    if last is not None:
+        in_range &= F.col("run_date") <= F.lit(last).cast("date")
+    new = new.checkpoint()
+    touched = new.select(month).union(stored.where(in_range).select(month)).distinct().checkpoint()
+    others = stored.where(~in_range).withColumn("admission_month", F.trunc("admission_date", "month"))
+    rows = new.unionByName(others.join(touched, "admission_month", "left_semi").drop("admission_month")).checkpoint()
+    sinks.write_fact(rows, out, name, replace="found")
+    emptied = touched.join(rows.select(month).distinct(), "admission_month", "left_anti").collect()
+    sinks.clear_partitions(spark, rows.withColumn("admission_month", F.lit(None)), out, name, "admission_month",
+                           [r[0] for r in emptied])
+    return sinks.read_table(spark, out, name, new.schema).where(in_range).select(*FACT_COLUMNS)

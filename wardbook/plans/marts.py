@@ -74,9 +74,9 @@ def dim_treatments(spark: SparkSession, root: str, run_dates: Iterable | None =
     return dimensions.dim_treatments(clean_entity(spark, root, "treatments", run_dates))
 
 
-def fact_from_clean(clean: DataFrame) -> DataFrame:
-    """The admission fact from cleaned rows: flags recomputed, lineage dropped."""
-    return flag_readmissions(clean).select(*FACT_COLUMNS)
+def fact_from_clean(clean: DataFrame, with_run_date: bool = False) -> DataFrame:
+    """The admission fact from cleaned rows: flags recomputed, lineage dropped (but for the run date, if asked)."""
+    return flag_readmissions(clean).select(*FACT_COLUMNS, *(["run_date"] if with_run_date else []))
 
 
 def fact_admissions(spark: SparkSession, root: str, ingested_at=None, run_dates: Iterable | None = None,

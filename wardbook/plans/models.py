@@ -85,15 +85,13 @@ def readmission_risk(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOF
     )
 
 
-def _median_predictor(train: DataFrame, keys: list[str], min_support: int) -> DataFrame | None:
-    """Training median stay per group of ``keys`` with at least ``min_support`` rows."""
+def _median_predictor(train: DataFrame, keys: list[str]) -> DataFrame:
+    """Training median stay ``m`` and rows ``n`` per group of ``keys``."""
     med = F.percentile_approx("length_of_stay", 0.5, 10_000).cast("double")
-    return train.groupBy(*keys).agg(med.alias("m"), F.count(F.lit(1)).alias("n")).where(
-        F.col("n") >= min_support
-    ).drop("n")
+    return train.groupBy(*keys).agg(med.alias("m"), F.count(F.lit(1)).alias("n"))
 
 
-def _predict(rows: DataFrame, train: DataFrame, name: str, min_support: int) -> DataFrame:
+def _predict(rows: DataFrame, train: DataFrame, name: str, shrink: float) -> DataFrame:
     """Predictions of one candidate model (fitted on ``train``) for ``rows``."""
     med = F.percentile_approx("length_of_stay", 0.5, 10_000).cast("double")
     overall = train.agg(med).scalar()
@@ -106,20 +104,23 @@ def _predict(rows: DataFrame, train: DataFrame, name: str, min_support: int) ->
         return rows.withColumn("predicted_stay", F.coalesce(recent, overall))
     keys = {"month_of_year": ["_moy"], "department": ["department_id"],
             "department_treatment": ["department_id", "treatment_id"]}[name]
-    table = _median_predictor(train.withColumn("_moy", F.month("admission_date")), keys, min_support)
-    return rows.join(table, keys, "left").withColumn("predicted_stay", F.coalesce("m", overall)).drop("m")
+    table = _median_predictor(train.withColumn("_moy", F.month("admission_date")), keys)
+    # A group's median counts by its rows, against `shrink` rows of the overall median.
+    n = F.coalesce("n", F.lit(0))
+    shrunk = (F.coalesce("m", F.lit(0.0)) * n + overall * shrink) / (n + shrink)
+    return rows.join(table, keys, "left").withColumn("predicted_stay", shrunk).drop("m", "n")
 
 
 STAY_CANDIDATES = ("overall", "recent", "month_of_year", "department", "department_treatment")
 
 
 def length_of_stay_prediction(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOFF,
-                              validation_days: int = 180, min_support: int = 50) -> DataFrame:
+                              validation_days: int = 180, shrink: float = 50.0) -> DataFrame:
     """Predicted stay from the candidate median model that validates best before the cut-off.
 
     Candidates: the overall training median, the median of the last 90
     training days, and medians per month of year, per department and per
-    (department, treatment) with a fallback to the overall median. Each is
+    (department, treatment), drawn towards the overall median if they have few rows. Each is
     fitted on the training rows before the last ``validation_days`` and
     scored on those days by mean absolute error; the best one (the overall
     median wins ties) is refitted on all training rows. Only scalars (one
@@ -132,14 +133,14 @@ def length_of_stay_prediction(spark: SparkSession, root: str, cutoff: str = DEFA
     fit = train.where(F.col("admission_date") < valid_from)
     held = train.where(F.col("admission_date") >= valid_from)
     errors = {
-        name: _predict(held, fit, name, min_support)
+        name: _predict(held, fit, name, shrink)
         .agg(F.avg(F.abs(F.col("predicted_stay") - F.col("length_of_stay")))).first()[0]
         for name in STAY_CANDIDATES
     }
     best = min(STAY_CANDIDATES, key=lambda n: (errors[n] if errors[n] is not None else float("inf"),
                                                STAY_CANDIDATES.index(n)))
     test = fact.where(F.col("admission_date") >= cut)
-    return _predict(test, train, best, min_support).select(
+    return _predict(test, train, best, shrink).select(
         "admission_id", "admission_date", F.greatest("predicted_stay", F.lit(0.0)).alias("predicted_stay")
     )
 

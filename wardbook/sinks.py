@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -29,19 +30,23 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") ->
 
 
 def write_partitions(df: DataFrame, root: str, name: str, partition_by: Iterable[str],
-                     cluster_by: Iterable[str] = ()) -> str:
-    """Replace the partitions present in ``df``; other partitions stay as they are."""
+                     cluster_by: Iterable[str] = (), replace: str = "found") -> str:
+    """Write a partitioned table.
+
+    ``replace='found'`` replaces the partitions present in ``df`` and leaves
+    the others, ``'all'`` replaces the whole table, ``'none'`` adds rows.
+    """
     parts = list(partition_by)
     order = [*parts, *cluster_by]
     path = _path(root, name)
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static" if replace == "all" else "dynamic")
     try:
         (
             df.repartitionByRange(*[F.col(c) for c in order])
             .sortWithinPartitions(*order)
-            .write.mode("overwrite")
+            .write.mode("append" if replace == "none" else "overwrite")
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .partitionBy(*parts)
             .parquet(path)
@@ -64,14 +69,19 @@ def clear_partitions(spark: SparkSession, df_schema_source: DataFrame, root: str
         empty.write.mode("overwrite").parquet(f"{_path(root, name)}/{column}={value}")
 
 
-def write_fact(fact: DataFrame, root: str, name: str = "fact_admissions") -> str:
+def write_fact(fact: DataFrame, root: str, name: str = "fact_admissions", replace: str = "all") -> str:
     """The admission fact, partitioned by admission month and clustered by department then doctor."""
     with_month = fact.withColumn("admission_month", F.trunc("admission_date", "month"))
-    return write_partitions(with_month, root, name, ["admission_month"], ["department_id", "doctor_id"])
+    return write_partitions(with_month, root, name, ["admission_month"], ["department_id", "doctor_id"], replace)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, schema: str | T.StructType | None = None) -> DataFrame:
+    """Read a table. With a schema, one that was never written, or holds no files, is empty."""
+    if schema is None:
+        return spark.read.parquet(_path(root, name))
+    if not table_exists(spark, root, name):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_path(root, name))
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 def _relative(path_col, root: str):
     """File paths relative to the folder above ``root``, so they read ``<root name>/<site>/<day>/<file>``."""
     base = root.rstrip("/").rsplit("/", 1)[0] + "/"
-    return F.regexp_replace(path_col, r"^file:(//)?", "").substr(F.lit(len(_strip_scheme(base)) + 1), F.lit(1 << 20))
+    return F.substr(F.regexp_replace(path_col, r"^file:(//)?", ""), F.lit(len(_strip_scheme(base)) + 1))
 
 
 def _strip_scheme(path: str) -> str:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from wardbook.entities import BY_NAME, LINEAGE
 
 
+SCAN_TASKS = "spark.wardbook.scanTasks"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -43,19 +46,13 @@ def read_received(
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than cores.
-
-    Cleaning is CPU-bound and runs before any shuffle, so it has only as many
-    tasks as the scan has splits. A large table has plenty; a small file with
-    one or two row groups would leave most cores idle. The split count is
-    known from planning alone, without running a job. Rows are hashed on
-    their lineage, which needs no sort (unlike round-robin) and is the same
-    on every retry.
+    """Deal rows out to as many tasks as the session's SCAN_TASKS setting says; without it, leave them.
+
+    Only local sessions set it: a small file with one or two row groups would
+    leave most of their cores idle. On a cluster the scan's own splits do.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *[c for c in ("source_file", "line_no") if c in df.columns])
+    tasks = df.sparkSession.conf.get(SCAN_TASKS, None)
+    return df.repartition(int(tasks), "source_file", "line_no") if tasks else df
 
 
 def filter_run_dates(

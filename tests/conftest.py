@@ -16,7 +16,7 @@ from wardbook.session import local_session
 
 TABLES = (
     "admission_rows", "patient_rows", "doctor_rows", "department_rows", "treatment_rows",
-    "inbox_files", "inbox_lines",
+    "inbox_files", "inbox_lines", "ward_stays", "bed_notices",
 )
 
 

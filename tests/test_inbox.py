@@ -225,3 +225,25 @@ def test_json_arrays_match_python_json(spark, data_dir):
             want = [(None, None, None, None, None, True)]
         got_rows = [(r.element_no, *[r[c] for c in cols], r.malformed) for r in rows]
         assert sorted(got_rows, key=repr) == sorted(want, key=repr)
+
+
+def test_json_text_is_kept_exactly(spark):
+    """Made-up lines: number spellings, repeated keys, blanks, trailing text, and a string of many escapes."""
+    long = '\\"7' * 20_000
+    path = "inbox/s/2024-01-10/"
+    lines = ['{"admission_id": 1e2, "patient_id": 1.50, "doctor_id": "a 1.50 \\"2\\"", "treatment_id": -0}',
+             '{"admission_id": 1, "admission_id": 12345678901234567890.10}', "\t", '{"admission_id": 1}]',
+             '{"admission_id": 1}, {"admission_id": 2}]', '{"admission_id": 01}', f'{{"admission_id": "{long}"}}',
+             '{"patient_id": [1.0, {"a": 2}]}', "{}"]
+    files = spark.createDataFrame([(path + n, D, 9, T) for n in ("admissions.jsonl", "patients.json", "outpatients.json")], FILES_SCHEMA)
+    rows = [(path + "admissions.jsonl", i, line) for i, line in enumerate(lines)]
+    rows += [(path + "patients.json", 1, '[{"age": 45.0},'), (path + "patients.json", 2, '{"age": 4e1, "age": 7}]'),
+             (path + "outpatients.json", 1, '[{"age": 45}, "{}"]')]
+    table = spark.createDataFrame(rows, LINES_SCHEMA)
+    got = {r.line_no: r for r in inbox.scan_json_lines(files, table).collect()}
+    assert (got[0].admission_id, got[0].patient_id, got[0].doctor_id, got[0].treatment_id) == ("1e2", "1.50", 'a 1.50 "2"', "-0")
+    assert got[1].admission_id == "12345678901234567890.10"
+    assert got[6].admission_id == '"7' * 20_000
+    assert [i for i in range(9) if i in got and got[i].malformed] == [3, 4, 5] and 2 not in got
+    arrays = sorted((r.file_path[len(path):], r.element_no, r.age, r.malformed) for r in inbox.scan_json_arrays(files, table).collect())
+    assert arrays == [("outpatients.json", None, None, True), ("patients.json", 1, "45.0", False), ("patients.json", 2, "7", False)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardbook.sources import inbox
 
@@ -128,13 +129,18 @@ def test_landing_keeps_supported_files_and_replaces_on_repeat(listing, spark, tm
     one = report["inbox/site-001/2024-01-10/"]
     # Supported: the .csv, .jsonl and .json names (PATIENTS.CSV and _SUCCESS are not), zero-byte doctors.csv included.
     assert (one.files_total, one.files_landed) == (8, 8)
-    raw = spark.read.parquet(str(tmp_path / "raw"))
-    first = sorted(map(tuple, raw.collect()), key=repr)
-    land_drops_into(spark, files, lines, str(tmp_path))
-    again = sorted(map(tuple, spark.read.parquet(str(tmp_path / "raw")).collect()), key=repr)
-    assert first == again
-    landed = spark.read.parquet(str(tmp_path / "raw"))
-    assert landed.where("file_name = 'doctors.csv' AND line_no IS NULL").count() == 1
+
+    def landed():
+        return {str(p.relative_to(tmp_path)): p.read_text() for p in (tmp_path / "raw").rglob("*")
+                if p.is_file() and not p.name.endswith(".crc")}
+
+    first = landed()
+    assert len(first) == 9 and first["raw/site-001/2024-01-10/doctors.csv"] == ""
+    assert first["raw/site-001/2024-01-10/patients.json"].splitlines()[1] == ' {"patient_id": "PAT-1", "age": 45},'
+    assert first["raw/site-001/2024-01-10/admissions.csv"].splitlines()[2] == ""
+    changed = lines.withColumn("line", F.regexp_replace("line", "ADM-1,", "ADM-7,"))
+    land_drops_into(spark, files, changed, str(tmp_path))
+    assert landed() == {k: v.replace("ADM-1,", "ADM-7,") for k, v in first.items()}
 
 
 def test_nightly_run_refuses_a_failing_drop(listing, spark, tmp_path):

@@ -73,11 +73,7 @@ def load_entities(spark: SparkSession, root: str, out: str, run_dates: Iterable
     dates = _dates_literal(run_dates)
     stamp = ingested_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     for e in ENTITIES:
-        raw = read_received(spark, root, e.name, dates)
-        if e.name == "admissions":
-            _write_dead_letters(spark, cleansing.rejected_admissions(cleansing.tag_admissions(raw)), out, dates)
-        sinks.write_partitions(clean_rows(e.name, raw, stamp), out, _staging(e.name), ["run_date"],
-                               ["source_file", "line_no"], "all" if replace == "all" else "found")
+        write_entity(spark, e.name, read_received(spark, root, e.name, dates), out, stamp, dates, replace)
     audit = audit_counts(spark, root, out, dates)
     if record_audit:
         load_id = uuid.uuid4().hex
@@ -91,6 +87,20 @@ def load_entities(spark: SparkSession, root: str, out: str, run_dates: Iterable
     return audit
 
 
+def write_entity(spark: SparkSession, entity: str, raw: DataFrame, out: str, stamp, dates=None,
+                 replace: str = "all") -> None:
+    """Clean an entity's received rows into its staging table; rejected admissions become dead letters."""
+    if entity == "admissions":
+        _write_dead_letters(spark, cleansing.rejected_admissions(cleansing.tag_admissions(raw)), out, dates)
+    sinks.write_partitions(clean_rows(entity, raw, stamp), out, _staging(entity), ["run_date"],
+                           ["source_file", "line_no"], "all" if replace == "all" else "found")
+
+
+def dead_letters(spark: SparkSession, out: str) -> DataFrame:
+    """Where rejected admissions came from; empty if nothing was rejected."""
+    return sinks.read_table(spark, out, DEAD_LETTERS, "run_date date, source_file string, line_no bigint")
+
+
 def _write_dead_letters(spark: SparkSession, rejects: DataFrame, out: str, dates) -> None:
     sinks.write_partitions(rejects, out, DEAD_LETTERS, ["run_date"], ["source_file", "line_no"])
     # Dates loaded without rejects must not keep rejects from an earlier load.

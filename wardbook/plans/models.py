@@ -166,7 +166,9 @@ def admission_volume_forecast(spark: SparkSession, root: str, horizon: int = 28,
     weekday = (F.dayofweek("admission_date") + 5) % 7
     days_of = F.create_map(*[x for w, c in per_weekday.items() for x in (F.lit(w), F.lit(c))])
     profile = train.groupBy("department_id", weekday.alias("wd")).agg(F.sum("n").alias("s"))
-    totals = train.groupBy("department_id").agg((F.sum("n") / F.lit(max(train_days, 1))).alias("mean"))
+    # A department first seen in the forecast window has a mean of 0.
+    before = F.when(F.col("admission_date") < F.lit(start), F.col("n")).otherwise(0)
+    totals = daily.groupBy("department_id").agg((F.sum(before) / F.lit(max(train_days, 1))).alias("mean"))
     days = totals.select("department_id", "mean", F.explode(
         F.sequence(F.lit(start), F.lit(hi))).alias("forecast_date"))
     days = days.withColumn("wd", (F.dayofweek("forecast_date") + 5) % 7)

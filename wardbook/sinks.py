@@ -9,8 +9,14 @@ has to hold a whole month or run date.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
+import re
+import uuid
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,6 +75,34 @@ def clear_partitions(spark: SparkSession, df_schema_source: DataFrame, root: str
         empty.write.mode("overwrite").parquet(f"{_path(root, name)}/{column}={value}")
 
 
+def write_text_files(lines: DataFrame, root: str) -> DataFrame:
+    """Write each ``path``'s lines, ordered by ``line_no``, as one text file of that name under ``root``.
+
+    A path whose only line is NULL gives an empty file. A file appears, or replaces its earlier copy, when it
+    is complete, so a repeated task does no harm. Lines are streamed, whatever the size of a file. Returns
+    ``path`` and ``lines`` per file; every action on that DataFrame writes the files again.
+    """
+    uri = re.sub(r"^file:/+", "file:///", root.rstrip("/"))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target, base = fs.FileSystem.from_uri(uri)
+        rows = (row for b in batches for row in zip(b["path"].to_pylist(), b["line"].to_pylist()))
+        for path, group in groupby(rows, itemgetter(0)):
+            folder, _, name = f"{base}/{path}".rpartition("/")
+            target.create_dir(folder, recursive=True)
+            unfinished, written = f"{folder}/.{name}.{uuid.uuid4().hex}", 0
+            with target.open_output_stream(unfinished, buffer_size=1 << 20) as out:
+                for _, line in group:
+                    if line is not None:
+                        out.write(line.encode() + b"\n")
+                        written += 1
+            target.move(unfinished, f"{folder}/{name}")
+            yield pa.RecordBatch.from_pydict({"path": [path], "lines": [written]})
+
+    ordered = lines.select("path", "line_no", "line").repartition("path").sortWithinPartitions("path", "line_no")
+    return ordered.mapInArrow(write, "path string, lines bigint")
+
+
 def write_fact(fact: DataFrame, root: str, name: str = "fact_admissions", replace: str = "all") -> str:
     """The admission fact, partitioned by admission month and clustered by department then doctor."""
     with_month = fact.withColumn("admission_month", F.trunc("admission_date", "month"))

@@ -62,7 +62,7 @@ def read_drop_lines(spark: SparkSession, root: str) -> DataFrame:
         .select(_relative(F.input_file_name(), root).alias("file_path"), "value")
     )
     # A final line break ends the last line rather than starting an empty one.
-    body = F.regexp_replace("value", r"\r?\n$", "")
+    body = F.regexp_replace("value", r"\r?\n\z", "")
     return files.where(F.length("value") > 0).select(
         "file_path", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line")
     ).select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

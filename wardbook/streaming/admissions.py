@@ -24,18 +24,19 @@ from wardbook.operators import cleansing
 from wardbook.operators.readmission import flag_readmissions
 from wardbook.plans import marts
 from wardbook.session import work_dir
+from wardbook.sources.tables import table_path
 
 BATCH = "batch_id"
 
 
 def admission_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
-    """Received admission rows as a stream of files under ``root`` (``admission_rows*.parquet``)."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/admission_rows.parquet").schema
+    """Received admission rows as a stream of the files of the ``admission_rows`` table under ``root``."""
+    path = table_path(root, ADMISSIONS.table)
+    schema = spark.read.parquet(path).schema
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", "admission_rows*.parquet")
-        .parquet(root)
+        .parquet(path)
         .select(*ADMISSIONS.columns, *LINEAGE)
     )
 

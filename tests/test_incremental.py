@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from wardbook.entities import FACT_COLUMNS
 from wardbook.plans import intake, marts, merging, reports
 from wardbook.streaming import admissions as streams
@@ -109,3 +111,18 @@ def test_reprocessing_moves_recovered_rows(spark, sf0001, tmp_path):
     assert dead_after.count() == dead_before - recovered
     assert dead_after.where("reject_reason = 'missing_fields'").count() == \
         marts.dead_letter_admissions(spark, sf0001).where("reject_reason = 'missing_fields'").count()
+
+
+def test_streams_read_a_folder_of_part_files_in_batches(spark, sf0001, tmp_path):
+    """Three part files arrive in three batches, the oldest admissions last, so most rows are late."""
+    rows = spark.read.parquet(f"{sf0001}/admission_rows.parquet")
+    rows.repartitionByRange(3, F.desc("run_date")).write.parquet(str(tmp_path / "admission_rows.parquet"))
+    spark.read.parquet(f"{sf0001}/department_rows.parquet").write.parquet(str(tmp_path / "department_rows.parquet"))
+    root = str(tmp_path)
+    flags = ["admission_id", "patient_id", "admission_date", "readmission_flag"]
+    assert bag(streams.stream_readmission_flags(spark, root), flags) == bag(marts.fact_admissions(spark, sf0001), flags)
+    assert streams.stream_admission_ingest(spark, root).count() == marts.clean_admissions(spark, sf0001).count()
+    counts = streams.stream_daily_admission_counts(spark, root)
+    assert counts.agg(F.sum("admissions")).first()[0] == marts.clean_admissions(spark, sf0001).count()
+    census = ["department_id", "department_name", "census_date", "occupied_beds"]
+    assert bag(streams.stream_department_census(spark, root), census) == bag(reports.department_occupancy(spark, sf0001), census)

@@ -36,7 +36,8 @@ def admission_stream(spark: SparkSession, root: str, files_per_trigger: int = 1)
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(path)
+        # A file source takes a table in a single file only if the path is a pattern.
+        .parquet(f"{path[:-1]}[{path[-1]}]")
         .select(*ADMISSIONS.columns, *LINEAGE)
     )
 

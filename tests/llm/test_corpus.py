@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wardbook.llm import archives, decontamination, language, licenses, near_duplicates, packing, page_text, repetition
 from wardbook.llm import toxicity, url_rules
 
@@ -109,6 +110,12 @@ def test_packing_round_trip(spark, odd_docs):
     assert np.frombuffer(joined, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_OF_TEXT]
 
 
+def test_packed_corpus_holds_the_token_ids(spark, odd_docs):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, "").collect()
+    assert len(pieces) >= odd_docs.count()
+    assert all(len(p.ids) == 4 * p.length and zlib.crc32(p.ids) == p.ids_crc32 for p in pieces)
+
+
 @pytest.mark.parametrize("text", ["Ça va, don't stop... (now)!", "İstanbul ΣΑΣ été", "a b c 12.5% x_y"])
 def test_word_by_word_ids_equal_whole_text_ids(text):
     tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import heapq
 import os
-import zlib
 from collections.abc import Iterator
 from functools import cache
 from itertools import filterfalse
@@ -35,7 +34,7 @@ REMEMBERED_WORDS = 600_000
 # A-Z become a-z, and tabs and line breaks become spaces.
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"\t\n\r", bytes(range(97, 123)) + b"   ")
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
+PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 class WordTokenizer:
@@ -94,7 +93,7 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def _pieces(tokenizer_path: str, capacity: int, keep_ids: bool):
+def _pieces(tokenizer_path: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_path)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
@@ -106,11 +105,10 @@ def _pieces(tokenizer_path: str, capacity: int, keep_ids: bool):
                     ids += end
                     for at in range(0, len(ids), 4 * capacity):
                         piece = ids[at : at + 4 * capacity]
-                        rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
-                                     piece if keep_ids else None))
+                        rows.append((doc_id, at // 4, len(piece) // 4, len(ids) // 4, piece))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 5 + [pa.binary()], strict=True)],
-                    ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 4 + [pa.binary()], strict=True)],
+                    ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     return run
 
@@ -149,16 +147,16 @@ def fill_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
         windows += 1
 
 
-def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, keep_ids: bool = True) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Pack all documents (doc_id, text) into sequences of at most `capacity` tokens.
 
     Returns a row for each piece: doc_id, start and length in its document's
-    ids, ids_crc32, doc_tokens, ids (little-endian 32-bit; null unless
-    keep_ids), sequence_id and offset. A document's ids end with END_OF_TEXT,
+    ids, doc_tokens, ids (little-endian 32-bit), sequence_id, offset and
+    ids_crc32. A document's ids end with END_OF_TEXT,
     so a null or empty text is one token. Rows that repeat an id, or have none,
     are packed like others.
     """
-    cut = docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer_path, capacity, keep_ids), PIECES)
+    cut = docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer_path, capacity), PIECES)
     pieces = stored(cut.withColumn("row", F.monotonically_increasing_id()), "token_pieces")
     whole = pieces.where(F.col("length") == capacity)
     rests = pieces.where(F.col("length") < capacity)
@@ -174,10 +172,14 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, keep_id
     binned = rests.select("row", "length", F.pmod(F.xxhash64("row"), F.lit(groups)).alias("bin"))
     placed = binned.groupBy("bin").applyInPandas(place, "row long, sequence_id long, offset long")
     alone = whole.withColumn("sequence_id", -1 - F.col("row")).withColumn("offset", F.lit(0).cast("long"))
-    return rests.join(placed, "row").unionByName(alone).drop("row")
+    return rests.join(placed, "row").unionByName(alone).drop("row").withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Pack every document into 4096-token sequences; the tokenizer lies in the folder TOKENIZER_DIR by default."""
+    """Where every document lies in 4096-token sequences, and a checksum of the ids there.
+
+    The tokenizer lies in the folder TOKENIZER_DIR by default.
+    """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(read_table(spark, root, "documents"), path, keep_ids=False).drop("ids")
+    packed = pack(read_table(spark, root, "documents"), path)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,6 +138,27 @@ def test_benchmark_passages_exact_and_edited(spark):
     assert not found[2] and not found[3] and not found[4]
 
 
+def test_benchmark_passages_with_changed_runs_of_words():
+    items, texts, want = [], [], []
+    for size, changed in [(59, 2), (100, 5), (200, 15), (400, 30)] * 10:
+        words = invented(size).split()
+        at = RNG.randrange(5, size - changed - 5)
+        items.append(" ".join(words))
+        texts.append(" ".join([invented(37), *words[:at], invented(changed), *words[at + changed :], invented(20)]))
+        want.append((37, size))
+    known = decontamination.Benchmark(list(range(len(items))), items)
+    found = known.matches(pa.array(texts))
+    assert [[(m["item_id"], m["start_word"], m["n_words"]) for m in f] for f in found] == [[(i, *w)] for i, w in enumerate(want)]
+
+
+def test_benchmark_passages_of_short_items_and_with_added_words():
+    short, long = invented(5), invented(60)
+    words = long.split()
+    texts = [f"{invented(9)} {short} {invented(3)}", f"{invented(8)} {' '.join(words[:30])} {invented(4)} {' '.join(words[30:])} x"]
+    found = decontamination.Benchmark([1, 2], [short, long]).matches(pa.array(texts))
+    assert [[(m["item_id"], m["start_word"], m["n_words"]) for m in f] for f in found] == [[(1, 9, 5)], [(2, 8, 64)]]
+
+
 def test_licenses_with_edits(spark):
     texts = ["Released under the MIT License.", "x released undr the M1T licence y", "mit. License", "under the terms", None]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(licenses.license_notices("text").alias("f"))

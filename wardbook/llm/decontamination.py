@@ -1,19 +1,14 @@
-"""Benchmark passages inside documents, found by fingerprints of item-sized windows.
-
-Windows of words, sized to the benchmark items, get a SimHash: each bit is the
-majority of that bit over the words' hashes. In documents a window starts at
-every fourth word; of an item, four windows in a row are kept at its start and
-its end, so one of them lines up with a document's. They lie in a multi-index. Of
-the four 16-bit blocks of two fingerprints that
-differ in at most seven bits, one block differs in at most one bit; all such
-neighbours are listed, so no pair within the radius is missed. The weighted
-similarity of the full shingle counts then decides.
+"""Benchmark passages inside documents, found by the five-word shingles they share with an item.
+
+A passage that is similar enough to an item lacks at most a fifth of the
+item's shingles. So the rarest shingles of each item are listed, just more than
+a fifth of them: every such passage holds one, wherever it was edited. Each
+place where a document has a listed shingle proposes a run of words, and the
+weighted similarity of the full shingle counts decides.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,79 +19,12 @@ from wardbook.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 7
-BLOCKS = 4
-STRIDE = 4
-ROWS = 32768
-MIN_WORDS = 8
 # A pass over the documents looks for items of at most about this many bytes together.
 PASS_BYTES = 32 << 20
 
-# Window lengths. An item takes the longest that is at most four fifths of it, as a similar passage may be shorter.
-LENGTHS = sorted({STRIDE * round(1.35**k) for k in range(40)})
 MATCHES = "array<struct<item_id long, start_word long, n_words long, similarity double>>"
 
 
-def bit_sums(hashes: np.ndarray, longest: int) -> np.ndarray:
-    """Running counts of each hash bit, after every STRIDE words.
-
-    Differences over up to `longest` words stay right when the counts wrap around.
-    """
-    kind = np.uint8 if longest < 256 else np.uint32
-    bits = np.unpackbits(hashes[: len(hashes) // STRIDE * STRIDE].view(np.uint8)).reshape(-1, STRIDE, 64)
-    steps = bits[:, 0] + bits[:, 1] + bits[:, 2] + bits[:, 3]
-    sums = np.zeros((len(steps) + 1, 64), kind)
-    np.cumsum(steps, axis=0, dtype=kind, out=sums[1:])
-    return sums
-
-
-def fingerprints(sums: np.ndarray, length: int) -> np.ndarray:
-    """The SimHash of `length` words from every STRIDE-th word on."""
-    steps = length // STRIDE
-    return np.packbits(sums[steps:] - sums[:-steps] > length // 2, axis=1).view(np.uint64).ravel()
-
-
-@dataclass
-class WindowIndex:
-    """Fingerprints of item windows of one length, listed under every block value within one bit."""
-
-    prints: np.ndarray
-    items: np.ndarray
-    offsets: np.ndarray
-    entries: list[np.ndarray]
-    starts: list[np.ndarray]
-    counts: list[np.ndarray]
-
-    @classmethod
-    def of(cls, windows: list[tuple[int, int, int]]) -> WindowIndex:
-        prints = np.array([w[0] for w in windows], np.uint64)
-        near = np.concatenate([[0], 1 << np.arange(16)]).astype(np.uint16)
-        entries, starts = [], []
-        for block in prints.view(np.uint16).reshape(-1, BLOCKS).T:
-            keys = (block[:, None] ^ near).ravel()
-            order = np.argsort(keys, kind="stable")
-            entries.append(order // len(near))
-            starts.append(np.searchsorted(keys[order], np.arange(65537)))
-        return cls(prints, np.array([w[1] for w in windows]), np.array([w[2] for w in windows]), entries, starts,
-                   [np.diff(s) for s in starts])
-
-    def search(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (place in prints, place in the index) that differ in at most RADIUS bits."""
-        found = []
-        for keys, entries, starts, sizes in zip(prints.view(np.uint16).reshape(-1, BLOCKS).T, self.entries,
-                                                self.starts, self.counts, strict=True):
-            counts = sizes[keys]
-            at = np.flatnonzero(counts)
-            counts = counts[at]
-            place = np.repeat(at, counts)
-            within = np.arange(len(place)) - np.repeat(np.cumsum(counts) - counts, counts)
-            entry = entries[np.repeat(starts[keys[at]], counts) + within]
-            close = np.bitwise_count(prints[place] ^ self.prints[entry]) <= RADIUS
-            found.append(place[close] * len(self.prints) + entry[close])
-        pairs = np.unique(np.concatenate(found))
-        return pairs // len(self.prints), pairs % len(self.prints)
-
-
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Shared shingles over all shingles, each counted as often as it occurs."""
     values, codes = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -104,63 +32,82 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(first, second).sum() / max(1, np.maximum(first, second).sum()))
 
 
+def telling_shingles(own: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Places of an item's rarest shingles: more than a passage may lack, each value with all its places."""
+    order = np.lexsort((own, counts))
+    least = int((1 - SIMILARITY) * len(own) + 1e-9) + 1
+    return order[: least + np.count_nonzero(own[order[least:]] == own[order[least - 1]])]
+
+
 class Benchmark:
-    """Searchable benchmark items. Items of fewer than MIN_WORDS words can't be told from chance and are left out."""
+    """Searchable benchmark items. Items of fewer than SHINGLE words have no shingle and are left out."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         words = split_words(pa.array(texts, pa.string()))
-        hashes = words.hashes()
-        self.ids, self.shingles, self.sizes = [], [], []
-        windows: dict[int, list[tuple[int, int, int]]] = {}
-        for item, start, end in zip(ids, words.bounds[:-1], words.bounds[1:], strict=True):
-            size = int(end - start)
-            if size < MIN_WORDS:
-                continue
-            own = hashes[start:end]
-            length = max(n for n in LENGTHS if n <= 0.8 * size and n + STRIDE - 1 <= size)
-            for offset in {*range(STRIDE), *range(size - length - STRIDE + 1, size - length + 1)}:
-                window = fingerprints(bit_sums(own[offset : offset + length], length), length)
-                windows.setdefault(length, []).append((int(window[0]), len(self.ids), offset))
-            self.ids.append(item)
-            self.shingles.append(shingles(own, np.array([0, size]), SHINGLE)[0])
-            self.sizes.append(size)
-        self.indexes = {length: WindowIndex.of(found) for length, found in windows.items()}
-
-    def _candidates(self, hashes: np.ndarray, text: np.ndarray) -> set[tuple[int, int]]:
-        """(first word, item) of the places whose fingerprints are close to an item's."""
-        found: set[tuple[int, int]] = set()
-        longest = max(self.indexes, default=0)
-        for base in range(0, len(hashes) if longest else 0, ROWS):
-            block = hashes[base : base + ROWS + longest - 1]
-            sums = bit_sums(block, longest)
-            for length, index in self.indexes.items():
-                if len(block) < length:
-                    continue
-                place, entry = index.search(fingerprints(sums[: (ROWS + length) // STRIDE], length))
-                place = place * STRIDE + base
-                inside = text[place] == text[place + length - 1]
-                starts = place[inside] - index.offsets[entry[inside]]
-                found.update(zip(starts.tolist(), index.items[entry[inside]].tolist(), strict=True))
-        return found
+        runs, bounds = shingles(words.hashes(), words.bounds, SHINGLE)
+        self.ids, self.sizes = ids, np.diff(words.bounds)
+        self.shingles = [runs[i:j] for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+        _, codes, counts = np.unique(runs, return_inverse=True, return_counts=True)
+        counts = counts[codes]
+        none = np.empty(0, np.int64)
+        listed = [telling_shingles(self.shingles[i], counts[bounds[i] : bounds[i + 1]]) if self.sizes[i] >= SHINGLE else none
+                  for i in range(len(ids))]
+        items = np.repeat(np.arange(len(ids)), [len(x) for x in listed])
+        offsets = np.concatenate([none, *listed])
+        keys = runs[bounds[items] + offsets]
+        order = np.argsort(keys, kind="stable")
+        self.items, self.offsets = items[order], offsets[order]
+        self.keys, starts = np.unique(keys[order], return_index=True)
+        self.starts = np.append(starts, len(keys))
+        # Most shingles of a document are told from listed ones by their first bits.
+        self.shift = np.uint64(64 - max(16, len(keys).bit_length() + 4))
+        self.prefixes = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.prefixes[self.keys >> self.shift] = True
+
+    def _candidates(self, runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Distinct rows (text, item, first word in the text) of the places proposed by listed shingles."""
+        at = np.flatnonzero(self.prefixes[runs >> self.shift])
+        key = np.searchsorted(self.keys, runs[at])
+        known = np.append(self.keys, np.uint64(0))[key] == runs[at]
+        at, key = at[known & (key < len(self.keys))], key[known & (key < len(self.keys))]
+        counts = self.starts[key + 1] - self.starts[key]
+        place = np.repeat(at, counts)
+        entry = np.repeat(self.starts[key] - np.cumsum(counts) + counts, counts) + np.arange(len(place))
+        text = np.searchsorted(bounds, place, "right") - 1
+        return np.unique(np.stack([text, self.items[entry], place - bounds[text] - self.offsets[entry]], axis=1), axis=0)
+
+    def _stretched(self, runs: np.ndarray, item: int, start: int) -> tuple[int, int]:
+        """Where the item begins and ends near `start` if words were added or left out inside it."""
+        size, slack = int(self.sizes[item]), int(self.sizes[item]) // 4
+        low = max(start - slack, 0)
+        near = runs[low : max(start + size + slack, 0)]
+        values, offsets, counts = np.unique(self.shingles[item], return_index=True, return_counts=True)
+        at = np.minimum(np.searchsorted(values, near), len(values) - 1)
+        same = np.flatnonzero((values[at] == near) & (counts[at] == 1))
+        offset = offsets[at[same]]
+        begin = same + low - offset
+        close = np.abs(begin - start) <= slack
+        if not close.any():
+            return start, start + size
+        offset, begin = offset[close], begin[close]
+        return int(begin[np.argmin(offset)]), int(begin[np.argmax(offset)]) + size
 
     def matches(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the places that match an item, best first where they overlap."""
         words = split_words(texts)
-        hashes, text = words.hashes(), words.text_of_word()
-        runs, run_bounds = shingles(hashes, words.bounds, SHINGLE)
+        runs, bounds = shingles(words.hashes(), words.bounds, SHINGLE)
+        sizes = np.diff(words.bounds)
         out: list[list[dict]] = [[] for _ in range(len(texts))]
-        scored = []
-        for start, item in self._candidates(hashes, text):
-            size = self.sizes[item]
-            own = text[min(max(start + size // 2, 0), len(text) - 1)]
-            low, high = words.bounds[own], words.bounds[own + 1]
-            first, last = max(start, low), min(start + size, high)
-            if last - first < SHINGLE:
-                continue
-            at = run_bounds[own] + first - low
-            similarity = weighted_similarity(runs[at : at + last - first - SHINGLE + 1], self.shingles[item])
-            if similarity >= SIMILARITY:
-                scored.append((-similarity, int(first - low), int(last - first), int(own), item))
+        scored = set()
+        for own, item, start in self._candidates(runs, bounds).tolist():
+            text = runs[bounds[own] : bounds[own + 1]]
+            for begin, end in {(start, start + int(self.sizes[item])), self._stretched(text, item, start)}:
+                first, last = max(begin, 0), min(end, int(sizes[own]))
+                if last - first < SHINGLE:
+                    continue
+                similarity = weighted_similarity(text[first : last - SHINGLE + 1], self.shingles[item])
+                if similarity >= SIMILARITY:
+                    scored.add((-similarity, first, last - first, own, item))
         for worse, first, size, own, item in sorted(scored):
             if all(m["item_id"] != self.ids[item] or first >= m["start_word"] + m["n_words"]
                    or first + size <= m["start_word"] for m in out[own]):

@@ -180,6 +180,18 @@ def test_toxic_sentences_are_learned_and_located(spark):
             assert r.text.encode()[r.t.worst_start :].decode().startswith("You are a blorgh") or "blorgh" in r.text[r.t.worst_start :][:30]
 
 
+@pytest.mark.parametrize("toxic_of_ten", [5, 8])
+def test_toxic_words_are_learned_where_many_documents_are_toxic(spark, toxic_of_ten):
+    bad = "You are a blorgh. "  # an invented insult
+    rows = [(i, ". ".join(invented(8) for _ in range(6)) + ". " + (bad if i % 10 < toxic_of_ten else "") + invented(5),
+             int(i % 10 < toxic_of_ten)) for i in range(300)]
+    rows += [(300 + i, f"Nobody is a blorgh. {invented(20)}", 0) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs.select("doc_id", "toxic"))
+    scored = docs.where("doc_id < 300").select("toxic", toxicity.toxicity("text", model)["score"].alias("score")).collect()
+    assert all((r.score >= toxicity.TOXIC) == r.toxic for r in scored)
+
+
 def test_languages_held_out(spark, sf001):
     result = language.document_languages(spark, sf001)
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")

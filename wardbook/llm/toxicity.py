@@ -77,7 +77,8 @@ def fit(toxic: np.ndarray, document: np.ndarray, sentence: np.ndarray, words: np
         surprise = seen * (np.nan_to_num(part * np.log(part / share))
                            + np.nan_to_num((1 - part) * np.log((1 - part) / (1 - share))))
     common = seen >= MIN_DOCUMENTS
-    telling = np.flatnonzero(common & (part >= 2 * share) & (surprise >= np.log(max(common.sum(), 1))))
+    doubled = part * (1 - share) > 2 * share * (1 - part)  # the odds of a toxic document
+    telling = np.flatnonzero(common & doubled & (surprise >= np.log(max(common.sum(), 1))))
     if not len(telling):
         return SentenceModel(np.empty(0, np.uint64), np.empty(0), -12.0)
     place = np.full(len(values), -1)

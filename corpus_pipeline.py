@@ -33,9 +33,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    repeats = stored(near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "repeats")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest doc_id.
+
+    Rows are told apart by a number of their own, as a doc_id can be missing or repeated.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(stored(first.select("_row"), "first_of_groups"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

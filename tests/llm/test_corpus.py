@@ -71,6 +71,15 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
                for r in found)
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    first, other, third = invented(60), invented(60), invented(60)
+    rows = [(1, first), (1, first), (2, other), (2, first), (None, third), (None, third), (3, third), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, first), (2, other), (3, third), (None, None)], key=str)
+
+
 def test_operators_take_odd_rows_and_empty_tables(spark, odd_docs):
     empty = odd_docs.limit(0)
     assert near_duplicates.near_duplicates(odd_docs).count() == odd_docs.count()

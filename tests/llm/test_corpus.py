@@ -244,6 +244,16 @@ def test_page_text_follows_the_host(spark):
     assert found[9] == "" and found[10] == "a < b"
 
 
+@pytest.mark.parametrize("page", [
+    "<article><h1>Head</h1><p>Lead</p><div><p>{0}</p></div></article>",
+    "<main><section><h1>Head</h1><p>Lead</p></section><section><p>{0}</p></section></main>",
+    "<div class=post><h1>Head</h1><p>Lead</p><table><tr><td>{0}</td></tr></table></div>"])
+def test_page_text_keeps_what_stands_beside_the_longest_part(page):
+    body = "long " * 90
+    source = f"<html><body><nav><a href=x>menu</a></nav>{page.format(body)}<footer>f</footer></body></html>"
+    assert page_text.text_at(page_text.parse(source), None) == f"Head\n\nLead\n\n{body.strip()}"
+
+
 def test_url_rules(spark):
     urls = {"http://x.com/a": ("com/", "allow"), "http://EXAMPLE.com/en/1": ("example.com/en/", "block"),
             "https://www.example.com/en/": ("www.example.com/en/", "allow"), "http://a.net/es/?q": ("net/es/", "block"),

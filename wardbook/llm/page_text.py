@@ -47,6 +47,7 @@ class Container:
     aside: bool
     tag: str
     size: int = 0  # characters of running text inside, links left out
+    speaks: bool = False  # has running text beside its inner containers
 
 
 @dataclass
@@ -79,6 +80,7 @@ def parse(source: str) -> Page:
         if block:
             page.blocks.append((at, block))
             page.containers[at].size += running
+            page.containers[at].speaks |= 2 * running > len(block)
         text.clear()
         running = 0
 
@@ -87,7 +89,7 @@ def parse(source: str) -> Page:
         if raw:
             said = html.unescape(raw) if "&" in raw else raw
             text.append(said)
-            running += 0 if links else len(said)
+            running += 0 if links else len(said.strip())
 
     for m in _TOKEN.finditer(source):
         say(source[last : m.start()])
@@ -121,14 +123,20 @@ def parse(source: str) -> Page:
 
 
 def main_container(page: Page) -> int:
-    """The deepest container that still holds MAIN_SHARE of the page's running text."""
+    """The container of the page's article.
+
+    The way leads down while one child holds MAIN_SHARE of the running text. It
+    ends at an article or main element, and at a container with running text
+    of its own: what stands beside the child there belongs to the article.
+    """
     best = 0
-    while True:
+    while page.containers[best].tag not in ("article", "main") and not page.containers[best].speaks:
         inner = [i for i, c in enumerate(page.containers) if c.parent == best and i and not c.aside]
         heaviest = max(inner, key=lambda i: page.containers[i].size, default=0)
         if not heaviest or page.containers[heaviest].size < max(1, MAIN_SHARE * page.containers[best].size):
-            return best
+            break
         best = heaviest
+    return best
 
 
 def text_at(page: Page, path: str | None) -> str:

@@ -39,3 +39,15 @@ def components(edges: DataFrame) -> DataFrame:
         labels = after.select("node", "label")
         if after.where("label <> before").isEmpty():
             return labels
+
+
+def star_edges(stars: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect the same nodes as the pairs (centre a, member b), but with one edge per member.
+
+    A member that belongs to many stars is linked to its smallest centre only,
+    and its other centres to that one.
+    """
+    own = stars.groupBy("b").agg(F.array_sort(F.collect_set("a")).alias("centres"))
+    first = F.col("centres")[0]
+    return own.select(F.inline(F.transform(F.array_append("centres", F.col("b")), lambda n: F.struct(
+        first.alias("a"), n.alias("b"))))).where("a <> b").distinct()

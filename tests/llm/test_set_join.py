@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from wardbook.llm import set_join
+from wardbook.llm.tables import rows_with, rows_without
 
 WORDS = [f"{a}{b}" for a in "bdfghklmnprst" for b in ("a", "e", "in", "or", "us")]
 
@@ -75,3 +76,11 @@ def test_missing_ids_and_no_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(str, (r.component_id for r in set_join.overlapping_sets(docs).collect()))) == ["4", "4", "4", "None", "None"]
     assert set_join.overlapping_sets(docs.limit(0)).count() == 0
+
+
+def test_filters_equal_plain_joins(spark):
+    rows = spark.range(0, 5000).selectExpr("if(id % 97 = 0, null, id % 1700) as key", "id as other")
+    keys = spark.range(0, 4000, 7).selectExpr("id as key")
+    for found, kind in ((rows_with(rows, keys), "left_semi"), (rows_without(rows, keys), "left_anti")):
+        assert sorted(found.collect(), key=str) == sorted(rows.join(keys, "key", kind).collect(), key=str)
+    assert rows_without(rows, keys.limit(0)).count() == 5000

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm.tables import components, star_edges, stored
+from wardbook.llm.tables import components, rows_with, rows_without, star_edges, stored
 from wardbook.llm.words import chunks, mix, shingles, split_words
 from wardbook.sources.tables import read_table
 
@@ -188,15 +188,15 @@ def _each(count: Column) -> Column:
 
 def _linked_sets(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all linked sets of each cluster."""
-    texts = docs.join(members.select("doc_id"), "doc_id", "left_semi").select("text")
-    sets = stored(texts.mapInArrow(_sets(shingle), "node long, shingles binary").dropDuplicates(["node"]), "cluster_sets")
+    texts = rows_with(docs, members.select("doc_id")).select("text")
+    sets = stored(texts.mapInArrow(_sets(shingle), "node long, shingles binary"), "cluster_sets")
     total = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
     near = F.floor(F.log("n_shingles") / -np.log(min(percent, 99) / 100)).cast("int")  # linked sizes differ by one at most
     whole = members.groupBy("cluster").agg((total > 1).alias("large"))
     placed = stored(members.join(whole, "cluster").select("node", "cluster", "n_shingles", "large", near.alias("near")), "placed_sets")
 
     def links(rows: DataFrame) -> DataFrame:
-        return stored(rows.join(sets, "node").groupBy("bin").applyInArrow(_joined(percent), "a long, b long"), "links")
+        return stored(rows.join(sets.dropDuplicates(["node"]), "node").groupBy("bin").applyInArrow(_joined(percent), "a long, b long"), "links")
 
     bins = (placed.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES + 1
     small = placed.where("not large").select(
@@ -243,12 +243,19 @@ def overlapping_sets(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     component_id. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text")
-    seen = stored(docs.mapInArrow(_keyed(shingle, percent), "doc_id long, n_shingles long, node long, keys array<long>"), "keyed_sets")
+    seen = docs.mapInArrow(_keyed(shingle, percent), "doc_id long, n_shingles long, node long, keys array<long>")
+    seen = seen.withColumn("row", F.monotonically_increasing_id())
+    seen = stored(seen, "keyed_sets")
     named = seen.where("n_shingles > 0 and doc_id is not null")
-    classes = stored(named.dropDuplicates(["node"]), "classes")
+    first = named.groupBy("node").agg(F.min("row").alias("first"))
+    copies = named.select("row", "node").join(first, "node").where("row <> first").select("row")
+    classes = rows_without(named, stored(copies, "copies"))
     keys = classes.select("node", F.explode("keys").alias("key"))
-    shared = stored(keys.groupBy("key").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared_keys")
-    chained = components(star_edges(keys.join(shared, "key").select("a", F.col("node").alias("b"))))
+    shared = stored(keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count(F.lit(1)).alias("n"))
+                    .where("n > 1"), "shared_keys")
+    crowded = shared.where("n > 2")
+    crowds = rows_with(keys, crowded.select("key")).join(crowded.select("key", "a"), "key").select("a", F.col("node").alias("b"))
+    chained = components(star_edges(shared.where("n = 2").select("a", "b").union(crowds)))
     members = stored(classes.select("node", "doc_id", "n_shingles").join(chained.withColumnRenamed("label", "cluster"), "node"), "members")
     groups = components(_linked_sets(docs, members, shingle, percent))
     ids = named.groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node", "left")

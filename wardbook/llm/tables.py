@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.session import work_dir
 
+FILTER_BITS = 1 << 26  # 8 MB, whatever the number of keys
+_PART_BITS = 1 << 15  # the size of the bitmaps that Spark builds
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write the rows to the shared work folder and read them back.
@@ -51,3 +58,40 @@ def star_edges(stars: DataFrame) -> DataFrame:
     first = F.col("centres")[0]
     return own.select(F.inline(F.transform(F.array_append("centres", F.col("b")), lambda n: F.struct(
         first.alias("a"), n.alias("b"))))).where("a <> b").distinct()
+
+
+def _possibly_in(keys: DataFrame) -> Callable[[str], Column]:
+    """A test for values that may be in the only column of keys: never wrong for one that is, rarely for others.
+
+    One bit stands for each hash value. The more keys there are, the more
+    other values pass, so an exact join has to follow.
+    """
+    place = F.pmod(F.xxhash64(keys.columns[0]), F.lit(FILTER_BITS))
+    parts = keys.select(F.floor(place / _PART_BITS).alias("part"), (place % _PART_BITS).alias("bit")).repartition("part")
+    bits = np.zeros((FILTER_BITS // _PART_BITS, _PART_BITS // 8), np.uint8)
+    for part, found in parts.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():
+        bits[part] = np.frombuffer(found, np.uint8)
+    bits = bits.ravel()
+
+    @F.arrow_udf("boolean")
+    def possible(places: pa.Array) -> pa.Array:
+        at = places.to_numpy()
+        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return lambda column: possible(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+
+
+def rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose value is among the keys (one column, of the same name and type in both).
+
+    For few keys and wide rows: only rows that pass a small filter are shuffled.
+    """
+    column = keys.columns[0]
+    return rows.where(_possibly_in(keys)(column)).join(keys, column, "left_semi")
+
+
+def rows_without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose value is not among the keys; only rows that might have to go are shuffled."""
+    column = keys.columns[0]
+    possible = _possibly_in(keys)
+    return rows.where(~possible(column)).unionByName(rows.where(possible(column)).join(keys, column, "left_anti"))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm.tables import components, stored
+from wardbook.llm.tables import components, rows_with, rows_without, star_edges, stored
 from wardbook.llm.words import chunks, mix, shingles, split_words
 from wardbook.sources.tables import read_table
 
@@ -193,14 +193,19 @@ def _clusters(classes: DataFrame, threshold: float) -> DataFrame:
         first, second = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, REGISTERS) for x in (a, b))
         return pa.array(plausible(first, second, size_a.to_numpy(), size_b.to_numpy(), threshold))
 
+    alone = stored(buckets.where("n = 2").select("a", "b").distinct(), "lone_pairs")
+    met = stored(rows_with(classes.select("node", "sketch", "n_shingles"),
+                           alone.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "paired_sketches")
+
     def side(name: str) -> DataFrame:
-        return classes.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"),
-                              F.col("n_shingles").alias(f"size_{name}"))
+        return met.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"),
+                          F.col("n_shingles").alias(f"size_{name}"))
 
-    alone = buckets.where("n = 2").select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
+    alone = alone.join(side("a"), "a").join(side("b"), "b")
     alone = alone.where(likely("sketch_a", "sketch_b", "size_a", "size_b")).select("a", "b")
-    crowds = banded.join(buckets.where("n > 2").select("bucket", "a"), "bucket").select("a", F.col("node").alias("b"))
-    return components(alone.union(crowds)).withColumnRenamed("label", "cluster")
+    crowded = buckets.where("n > 2")
+    crowds = rows_with(banded, crowded.select("bucket")).join(crowded.select("bucket", "a"), "bucket")
+    return components(star_edges(alone.union(crowds.select("a", F.col("node").alias("b"))))).withColumnRenamed("label", "cluster")
 
 
 def _links(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -208,7 +213,7 @@ def _links(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> D
     sizes = members.groupBy("cluster").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"),
         *[F.min(F.struct(F.xxhash64("node", F.lit(k)), "node")).alias(f"pivot{k}") for k in range(PIVOTS)])
-    wanted = docs.join(members.select("doc_id"), "doc_id", "left_semi").select("text")
+    wanted = rows_with(docs, members.select("doc_id")).select("text")
     sets = wanted.mapInArrow(_sets(shingle), "node long, shingles binary")
     pivot = F.array(*[F.col(f"pivot{k}.node") for k in range(PIVOTS)])
     placed = stored(
@@ -246,15 +251,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     and kept (doc_id equals component_id). A-Z count as a-z. A text with
     fewer words than a shingle is one shingle of all its words. A null or
     blank text has no shingle and is linked with nothing. Rows without a
-    doc_id are compared like others and kept only if they stand alone; an
-    empty table gives an empty result.
+    doc_id are left out of the comparison and kept; an empty table gives an
+    empty result.
     """
     docs = docs.select("doc_id", "text")
     threshold = percent / 100
-    seen = stored(docs.mapInArrow(_sketch(shingle, band_rows(threshold)),
-                                  "doc_id long, n_shingles long, node long, sketch binary, bands array<long>"),
-                  "sketches")
-    classes = stored(seen.where("n_shingles > 0 and doc_id is not null").dropDuplicates(["node"]), "classes")
+    seen = docs.mapInArrow(_sketch(shingle, band_rows(threshold)),
+                           "doc_id long, n_shingles long, node long, sketch binary, bands array<long>")
+    seen = stored(seen.withColumn("row", F.monotonically_increasing_id()), "sketches")
+    named = seen.where("n_shingles > 0 and doc_id is not null")
+    first = named.groupBy("node").agg(F.min("row").alias("first"))
+    copies = named.select("row", "node").join(first, "node").where("row <> first").select("row")
+    classes = rows_without(named, stored(copies, "copies"))
     clusters = _clusters(classes, threshold)
     members = stored(classes.select("node", "doc_id", "n_shingles").join(clusters, "node"), "cluster_members")
     groups = components(_links(docs, members, shingle, percent))

@@ -14,7 +14,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import cache
-from itertools import filterfalse
+from itertools import filterfalse, islice
 from string import punctuation
 
 import numpy as np
@@ -30,7 +30,7 @@ from wardbook.sources.tables import read_table
 CAPACITY = 4096
 END_OF_TEXT = 2
 GROUP = 1024
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 # A-Z become a-z, and tabs and line breaks become spaces.
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"\t\n\r", bytes(range(97, 123)) + b"   ")
 
@@ -59,7 +59,8 @@ class WordTokenizer:
 
     def _learn_letters(self, words: list[str]) -> None:
         """Learn words of letters only from one encoding: each ends at its only word-end token."""
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        joined = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, "<u4")
         ends = np.flatnonzero(self.ends[ids]) + 1
         if len(ends) != len(words):
             return self._learn(words)
@@ -71,7 +72,8 @@ class WordTokenizer:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         split = [t.encode().translate(_PLAIN).decode().split(" ") for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
+            # Frequent words were met, and learned, first.
+            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
         new = [*filterfalse(self.known.__contains__, set().union(*split))]
         stems = [w.rstrip(punctuation) for w in new]
         marked = [(w, stem, w[len(stem) :]) for w, stem in zip(new, stems, strict=True) if w != stem and stem.isalpha()]

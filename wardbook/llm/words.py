@@ -61,6 +61,7 @@ def chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK) -> Iterator[pa
     """The batch in slices of about `size` bytes of text."""
     for start, length in slices(batch.column(column), size):
         yield batch.slice(start, length)
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass

@@ -17,7 +17,7 @@ from wardbook.llm.decontamination import benchmark_passages
 from wardbook.llm.near_duplicates import near_duplicates
 from wardbook.llm.packing import pack
 from wardbook.llm.repetition import repetition
-from wardbook.llm.tables import stored
+from wardbook.llm.tables import rows_without, stored
 from wardbook.sources.tables import read_table
 
 
@@ -37,12 +37,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by a number of their own, as a doc_id can be missing or repeated.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
-    return rows.join(stored(first.select("_row"), "first_of_groups"), "_row", "left_semi").select(docs.columns)
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered_documents")
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    grouped = stored(rows.select(row, "doc_id").join(groups, row), "grouped_documents")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = grouped.groupBy("component_id").agg(F.min(order)[row].alias("first"))
+    others = stored(grouped.join(first, "component_id").where(F.col(row) != F.col("first")).select(row), "other_documents")
+    return rows_without(rows, others).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

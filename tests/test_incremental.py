@@ -126,3 +126,21 @@ def test_streams_read_a_folder_of_part_files_in_batches(spark, sf0001, tmp_path)
     assert counts.agg(F.sum("admissions")).first()[0] == marts.clean_admissions(spark, sf0001).count()
     census = ["department_id", "department_name", "census_date", "occupied_beds"]
     assert bag(streams.stream_department_census(spark, root), census) == bag(reports.department_occupancy(spark, sf0001), census)
+
+
+def test_flags_go_on_after_a_restart(spark, sf0001, tmp_path):
+    """A stream stopped after two files goes on with a third one, of late rows, and rewrites only what that touches."""
+    source, late, out = str(tmp_path / "admission_rows.parquet"), str(tmp_path / "late"), str(tmp_path / "out")
+    rows = spark.read.parquet(f"{sf0001}/admission_rows.parquet")
+    few = (F.col("source_file").contains("site-001")) & (F.dayofmonth("run_date") < 8)
+    rows.where(~few | few.isNull()).repartition(2).write.parquet(source)
+    rows.where(few).coalesce(1).write.parquet(late)
+    streams.readmission_flags(streams.admission_stream(spark, str(tmp_path)), out)
+    batches = spark.read.parquet(f"{out}/readmission_days").groupBy("batch_id").count().count()
+    spark.read.parquet(late).write.mode("append").parquet(source)
+    streams.readmission_flags(streams.admission_stream(spark, str(tmp_path)), out)
+    flags = ["admission_id", "patient_id", "admission_date", "readmission_flag"]
+    assert bag(streams.current_flags(spark, out), flags) == bag(marts.fact_admissions(spark, sf0001), flags)
+    changed = spark.read.parquet(f"{out}/readmission_days").where(F.col("batch_id") >= batches)
+    touched = spark.read.parquet(f"{out}/admissions").where(F.col("batch_id") >= batches)
+    assert 0 < changed.count() <= 2 * touched.select("patient_id", "admission_date").distinct().count()

@@ -12,10 +12,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.entities import FACT_COLUMNS
+from wardbook.entities import ADMISSIONS, FACT_COLUMNS
+from wardbook.functions.text import strip_text
 from wardbook.operators import cleansing, dimensions
 from wardbook.operators.readmission import annotate_sequence, flag_readmissions
-from wardbook.sources.tables import read_received
+from wardbook.operators.skew import HeavyKeys, heavy_keys, join_spread
+from wardbook.sources.tables import read_received, read_table
 
 
 def tagged_admissions(spark: SparkSession, root: str, run_dates: Iterable | None = None,
@@ -120,21 +122,23 @@ def star_join(spark: SparkSession, root: str) -> DataFrame:
         dim_doctors(spark, root),
         dim_departments(spark, root),
         dim_treatments(spark, root),
+        heavy_keys(read_table(spark, root, ADMISSIONS.table).select(strip_text("patient_id").alias("patient_id"))),
     )
 
 
 def star_join_frames(fact: DataFrame, patients: DataFrame, doctors: DataFrame, departments: DataFrame,
-                     treatments: DataFrame) -> DataFrame:
+                     treatments: DataFrame, heavy_patients: HeavyKeys = HeavyKeys({})) -> DataFrame:
     """Left-join the fact to de-duplicated dimensions; the fact's row count is unchanged.
 
-    Joins are left to adaptive execution: the patient dimension grows with
-    the data and is never forced into a broadcast. Small dimensions are
+    The patient dimension grows with the data and is never forced into a
+    broadcast; rows of heavy patients, such as the placeholder for unknown
+    ones, are spread over many tasks. Other joins are left to adaptive execution. Small dimensions are
     broadcast by the optimizer when their measured size is under
     ``spark.sql.autoBroadcastJoinThreshold``.
     """
     doc = doctors.select("doctor_id", F.col("name").alias("doctor_name"), "specialization")
     return (
-        fact.join(patients, "patient_id", "left")
+        join_spread(fact, patients, "patient_id", heavy_patients)
         .join(doc, "doctor_id", "left")
         .join(departments, "department_id", "left")
         .join(treatments, "treatment_id", "left")

@@ -14,19 +14,20 @@ the value from the latest batch that updated it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook import sinks
 from wardbook.entities import ADMISSIONS, LINEAGE
 from wardbook.operators import cleansing
-from wardbook.operators.readmission import flag_readmissions
+from wardbook.operators.readmission import READMISSION_DAYS
 from wardbook.plans import marts
 from wardbook.session import work_dir
 from wardbook.sources.tables import table_path
 
 BATCH = "batch_id"
+PERIOD_DAYS = 64  # longer than the look-back, so that a day matters to two periods at most
 
 
 def admission_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
@@ -68,36 +69,6 @@ def ingest(stream: DataFrame, out: str) -> StreamingQuery:
     return _run(stream, handle, f"{out}/_checkpoint_ingest")
 
 
-def readmission_flags(stream: DataFrame, out: str) -> StreamingQuery:
-    """Keep 30-day readmission flags current as rows arrive, late ones included.
-
-    Valid rows are appended to a per-batch history. For the patients a batch
-    touches, flags are recomputed over all their rows received so far and
-    written as that batch's version of those patients.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = cleansing.clean_admissions(batch).select(
-            "admission_id", "patient_id", "admission_date", *LINEAGE
-        )
-        _write_batch(valid, out, "history", batch_id)
-        history = sinks.read_table(batch.sparkSession, out, "history").drop(BATCH)
-        touched = valid.select("patient_id").distinct()
-        rows = history.join(touched, "patient_id", "left_semi")
-        _write_batch(flag_readmissions(rows), out, "flags", batch_id)
-
-    return _run(stream, handle, f"{out}/_checkpoint_flags")
-
-
-def current_flags(spark: SparkSession, out: str) -> DataFrame:
-    """Per patient, the flags of the latest batch that touched the patient."""
-    flags = sinks.read_table(spark, out, "flags")
-    latest = flags.groupBy("patient_id").agg(F.max(BATCH).alias(BATCH))
-    return flags.join(latest, ["patient_id", BATCH]).select(
-        "admission_id", "patient_id", "admission_date", "readmission_flag"
-    )
-
-
 def _upsert_updates(stream_agg: DataFrame, out: str, name: str) -> StreamingQuery:
     """Write each batch's updated aggregate rows; the table keeps every batch's updates."""
 
@@ -121,6 +92,59 @@ def _latest_updates(spark: SparkSession, out: str, name: str, keys: list[str]) -
     return latest.select(*keys, "_u.*").drop(BATCH)
 
 
+def _period(day: Column) -> Column:
+    return F.floor(F.datediff(day, F.lit("1970-01-01").cast("date")) / PERIOD_DAYS).cast("int")
+
+
+def readmission_days(admissions: DataFrame) -> DataFrame:
+    """Per patient and period, the admission days within 30 days of an earlier one; batch or stream.
+
+    The state of a patient and period is the set of admission days in it and
+    in the 30 days before, so its size is bounded however many rows a patient
+    has, and repeated days are combined before the shuffle. A late row changes
+    its own period and, if near the end, the next one.
+    """
+    day = F.col("admission_date")
+    seen_by = F.array_distinct(F.array(_period(day), _period(F.date_add(day, READMISSION_DAYS))))
+    known = admissions.select("patient_id", "admission_date", F.explode(seen_by).alias("period")).groupBy(
+        "patient_id", "period").agg(F.collect_set("admission_date").alias("days"))
+    return known.select("patient_id", "period", F.filter("days", lambda d: (_period(d) == F.col("period")) & F.exists(
+        "days", lambda earlier: F.datediff(d, earlier).between(1, READMISSION_DAYS))).alias("readmissions"))
+
+
+def readmission_flags(stream: DataFrame, out: str) -> None:
+    """Keep 30-day readmission flags current as rows arrive, late ones included.
+
+    Valid rows are appended once, to ``admissions``. Which days are
+    readmissions is kept in Spark's streaming state; each batch writes those of
+    the patients and periods it touches to ``readmission_days``. Both queries
+    continue from their checkpoints after a restart.
+    """
+    valid = cleansing.clean_admissions(stream).select("admission_id", "patient_id", "admission_date", *LINEAGE)
+    _run(valid, lambda batch, batch_id: _write_batch(batch, out, "admissions", batch_id), f"{out}/_checkpoint_flags")
+    _upsert_updates(readmission_days(valid), out, "readmission_days")
+
+
+def current_flags(spark: SparkSession, out: str) -> DataFrame:
+    """All admissions received so far with their flags.
+
+    On each day all rows of a patient but the first follow another one; the
+    first is a readmission if its day is.
+    """
+    rows = sinks.read_table(spark, out, "admissions").drop(BATCH)
+    days = _latest_updates(spark, out, "readmission_days", ["patient_id", "period"])
+    order = F.struct("admission_id", *LINEAGE)
+    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    first = distinct.groupBy("patient_id", "admission_date").agg(F.min(order).alias("first"))
+    first = first.withColumn("period", _period(F.col("admission_date"))).join(days, ["patient_id", "period"]).select(
+        "patient_id", "admission_date", "first", F.array_contains("readmissions", F.col("admission_date")).alias("readmitted"))
+    flagged = distinct.join(first, ["patient_id", "admission_date"]).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    follows = (order != F.col("first")) | (F.col("copy") > 1)
+    return flagged.select("admission_id", "patient_id", "admission_date",
+                          (follows | F.col("readmitted")).alias("readmission_flag"))
+
+
 def daily_admission_counts(stream: DataFrame, out: str) -> StreamingQuery:
     """Streaming count of valid admissions per department and admission day (event time)."""
     valid = cleansing.clean_admissions(stream)

@@ -1,32 +1,45 @@
-"""Patient record linkage on IDs built here, and on the sf0.01 tables against a Python grouping."""
+"""People with several patient IDs: planted registrations, and a plain grouping of the sf0.01 tables."""
 
 from __future__ import annotations
 
-import re
+import datetime as dt
+import os
 from collections import defaultdict
 
-from wardbook.plans import linkage, marts
-
-
-def test_link_ids(spark):
-    ids = spark.createDataFrame([
-        ("PAT-0000001234", "patients"), ("pat-0000001234", "admissions"), ("PAT-1234", "admissions"),
-        ("PAT-0000000007", "patients"), ("PAT-0000000000", "admissions"), ("pat-0000000000", "admissions"),
-        ("", "admissions"), ("PAT-X", "admissions"),
-    ], "patient_id string, source string")
-    got = {r.patient_id: (r.canonical_id, r.ids_in_group) for r in linkage.link_patient_ids(ids).collect()}
-    assert got == {"PAT-0000001234": ("PAT-0000001234", 3), "pat-0000001234": ("PAT-0000001234", 3),
-                   "PAT-1234": ("PAT-0000001234", 3)}
-
-
-def test_linkage_matches_python_grouping(spark, sf001):
-    ids = {r.patient_id for r in marts.clean_patients(spark, sf001).select("patient_id").collect()}
-    ids |= {r.patient_id for r in marts.clean_admissions(spark, sf001).select("patient_id").collect()}
-    groups = defaultdict(set)
-    for i in ids:
-        m = re.fullmatch(r"([A-Z]+)[^A-Z0-9]*0*([0-9]+)", i.upper())
-        if i not in ("", "PAT-0000000000") and m and f"{m[1]}-{m[2]}" != "PAT-0":
-            groups[f"{m[1]}-{m[2]}"].add(i)
-    want = {i: min(g) for g in groups.values() if len(g) > 1 for i in g}
-    got = {r.patient_id: r.canonical_id for r in linkage.patient_record_linkage(spark, sf001).collect()}
-    assert got == want
+import duckdb
+
+from wardbook.plans import linkage, merging
+
+SCHEMA = "registration_no long, patient_id string, given_name string, family_name string, birth_date date, phone string"
+
+
+def test_planted_people(spark):
+    """Made-up people: changed family names, new phones, a household with twins, and unknown persons."""
+    born, unknown = dt.date(1980, 5, 1), dt.date(1900, 1, 1)
+    rows = [("PAT-3", " ADA", "Lorn", born, "0001 22"), ("PAT-1 ", "Ada", "Fenn", born, "0001-22"), ("PAT-7", "ada", "FENN", born, "none"),
+            ("PAT-4", "Bea", "Lorn", born, "000122"), ("PAT-5", "Ada", "Lorn", dt.date(1981, 5, 1), "000122"),
+            ("PAT-8", "Unknown", "Unknown", unknown, None), ("PAT-9", "Unknown", "Unknown", unknown, None),
+            ("PAT-10", "Cy", None, born, None), ("PAT-11", "Cy", "", born, "none"), ("PAT-12", None, "Fenn", born, "000122"),
+            ("PAT-0000000000", "Ada", "Fenn", born, "000122"), ("PAT-13", "Ada", "Fenn", None, "000122"), ("PAT-3", "Ada", "Lorn", born, None)]
+    found = linkage.link_registrations(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], SCHEMA))
+    assert {tuple(r) for r in found.collect()} == {(p, "PAT-1", 3) for p in ("PAT-1", "PAT-3", "PAT-7")}
+    assert linkage.link_registrations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_readmissions_of_people_with_several_ids(spark, sf001):
+    people = {r.patient_id: r.person_id for r in linkage.patient_record_linkage(spark, sf001).collect()}
+    registered = duckdb.sql(f"SELECT count(DISTINCT trim(patient_id)) FROM '{os.path.join(sf001, 'patient_registrations.parquet')}'")
+    assert 50 < len(people) < registered.fetchall()[0][0] / 3
+    assert all(people[person] == person <= patient for patient, person in people.items())
+    stays = defaultdict(list)
+    for r in merging.merge_daily_admissions(spark, sf001).where("patient_id not in ('', 'PAT-0000000000')").collect():
+        stays[people.get(r.patient_id, r.patient_id)].append(
+            (r.admission_date, r.admission_id, r.patient_id, r.department_id, r.readmission_flag))
+    want = set()
+    for person, rows in stays.items():
+        rows.sort(key=lambda r: r[:2])
+        for before, (day, admission, patient, department, flag) in zip(rows, rows[1:]):
+            if not flag and (gap := (day - before[0]).days) <= 30:
+                want.add((admission, patient, person, department, day, before[1], before[2], gap))
+    assert {tuple(r) for r in linkage.readmissions_across_patient_ids(spark, sf001).collect()} == want
+    assert want and all(r[1] != r[6] for r in want)

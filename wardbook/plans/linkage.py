@@ -1,71 +1,70 @@
-"""Patient record linkage: IDs written differently that name the same person.
+"""People registered under several patient IDs.
 
-Senders write one patient ID in several ways: lower-cased, padded, or with a
-different number of leading zeros. Cleaning strips white space but keeps case,
-so these become separate keys. Linkage normalises every ID seen in patient
-and admission rows to a person key (prefix upper-cased, number without
-leading zeros), groups by that key with a partial aggregate, and reports
-every ID that shares its person key with another ID: one row per ID, with
-the group's canonical ID, never all pairs within a group. The shared
-placeholder for unidentified patients and the blank ID are left out.
+Two registrations belong to one person if they share the birth date and the
+given name, and also the family name or the phone number: names change at
+marriage and phones with a move, seldom both between two visits. A shared
+family name and phone alone is a household, and twins differ in their given
+names. Unknown people (no name, or the birth date 1900-01-01) match nobody.
+
+Registrations that agree meet at a common key, so no pairs are formed however
+many share it. Connected IDs are one person.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.entities import PLACEHOLDER_PATIENT_IDS
-from wardbook.plans import marts
+from wardbook.functions.text import strip_text
+from wardbook.operators.graph import components_by_shared_key
+from wardbook.operators.readmission import READMISSION_DAYS
+from wardbook.plans import merging
+from wardbook.session import checkpoint_root
+from wardbook.sources.tables import read_table
 
+UNKNOWN_BIRTH_DATE = "1900-01-01"
+UNKNOWN_NAME = "unknown"
 
-def person_key(patient_id: Column) -> Column:
-    """``PREFIX-number`` with the prefix upper-cased and the number's leading zeros dropped, else NULL."""
-    v = F.upper(patient_id)
-    prefix = F.regexp_extract(v, r"^([A-Z]+)[^A-Z0-9]*0*([0-9]+)$", 1)
-    number = F.regexp_extract(v, r"^([A-Z]+)[^A-Z0-9]*0*([0-9]+)$", 2)
-    return F.when(prefix != "", F.concat(prefix, F.lit("-"), number))
 
+def _spoken(name: str) -> Column:
+    """A name without case and surrounding space, NULL if it says nothing."""
+    plain = F.lower(strip_text(name))
+    return F.when(~plain.isin("", UNKNOWN_NAME), plain)
 
-def link_patient_ids(ids: DataFrame) -> DataFrame:
-    """Group IDs (column ``patient_id`` plus a ``source`` label) by person key.
 
-    Returns, for every ID whose person key is shared with another ID:
-    patient_id, person_key, canonical_id (smallest ID of the group), ids_in_group, sources.
-    """
-    keyed = (
-        ids.where(~F.col("patient_id").isin(*PLACEHOLDER_PATIENT_IDS))
-        .withColumn("person_key", person_key(F.col("patient_id")))
-        .where(F.col("person_key").isNotNull() & (F.col("person_key") != "PAT-0"))
-    )
-    per_id = keyed.groupBy("person_key", "patient_id").agg(F.collect_set("source").alias("id_sources"))
-    groups = per_id.groupBy("person_key").agg(
-        F.min("patient_id").alias("canonical_id"), F.count(F.lit(1)).alias("ids_in_group")
-    ).where(F.col("ids_in_group") > 1)
-    return per_id.join(groups, "person_key").select(
-        "patient_id", "person_key", "canonical_id", "ids_in_group",
-        F.array_sort("id_sources").alias("sources"),
-    )
+def link_registrations(registrations: DataFrame) -> DataFrame:
+    """Every patient ID that shares its person with another: patient_id, person_id (the smallest) and patient_ids (how many)."""
+    digits = F.regexp_replace("phone", r"\D", "")
+    known = registrations.select(
+        strip_text("patient_id").alias("patient_id"), "birth_date", _spoken("given_name").alias("given"),
+        F.array(F.concat(F.lit("name "), _spoken("family_name")), F.concat(F.lit("phone "), F.when(digits != "", digits))).alias("also"),
+    ).where(~F.col("patient_id").isin(*PLACEHOLDER_PATIENT_IDS) & F.col("given").isNotNull()
+            & (F.col("birth_date") != F.lit(UNKNOWN_BIRTH_DATE).cast("date")))
+    checkpoint_root(registrations.sparkSession)
+    shared = known.withColumn("also", F.explode("also")).where(F.col("also").isNotNull())
+    people = components_by_shared_key(shared.select(F.col("patient_id").alias("node"), F.struct("birth_date", "given", "also").alias("shared")))
+    return people.where("component_size > 1").select(
+        F.col("node").alias("patient_id"), F.col("component").alias("person_id"), F.col("component_size").alias("patient_ids"))
 
 
 def patient_record_linkage(spark: SparkSession, root: str) -> DataFrame:
-    """IDs in patient and admission rows that belong to the same person, with patient attributes.
+    """Patient IDs under which one person was registered more than once."""
+    return link_registrations(read_table(spark, root, "patient_registrations"))
+
 
-    Attributes come from the patient dimension (NULL for IDs seen only in
-    admissions); ``attributes_agree`` tells whether every linked ID with a
-    patient row carries the same gender and city as the canonical one.
-    """
-    patients = marts.clean_patients(spark, root).select("patient_id", F.lit("patients").alias("source"))
-    admissions = marts.clean_admissions(spark, root, with_flag=False).select(
-        "patient_id", F.lit("admissions").alias("source")
-    )
-    linked = link_patient_ids(patients.unionByName(admissions))
-    dim = marts.dim_patients(spark, root).select("patient_id", "age", "gender", "city")
-    with_attrs = linked.join(dim, "patient_id", "left")
-    canonical = dim.select(
-        F.col("patient_id").alias("canonical_id"), F.col("gender").alias("_g"), F.col("city").alias("_c")
-    )
-    return with_attrs.join(canonical, "canonical_id", "left").select(
-        "patient_id", "person_key", "canonical_id", "ids_in_group", "sources", "age", "gender", "city",
-        (F.col("gender").eqNullSafe(F.col("_g")) & F.col("city").eqNullSafe(F.col("_c"))).alias("attributes_agree"),
-    )
+def readmissions_across_patient_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions within 30 days of another one of the same person under a different patient ID, which no flag shows."""
+    # Only people with several IDs can have such an admission, so the shared placeholder plays no part.
+    people = patient_record_linkage(spark, root).select("patient_id", "person_id")
+    rows = merging.latest_admissions(spark, root).join(people, "patient_id")
+    own = Window.partitionBy("patient_id").orderBy("admission_date", "admission_id")
+    person = Window.partitionBy("person_id").orderBy("admission_date", "admission_id")
+    own_gap = F.datediff("admission_date", F.lag("admission_date").over(own))
+    gap = F.datediff("admission_date", F.lag("admission_date").over(person)).cast("bigint")
+    return rows.select(
+        "admission_id", "patient_id", "person_id", "department_id", "admission_date",
+        F.lag("admission_id").over(person).alias("previous_admission_id"),
+        F.lag("patient_id").over(person).alias("previous_patient_id"), gap.alias("gap_days"),
+        F.coalesce(own_gap <= READMISSION_DAYS, F.lit(False)).alias("flagged"),
+    ).where(~F.col("flagged") & (F.col("gap_days") <= READMISSION_DAYS)).drop("flagged")

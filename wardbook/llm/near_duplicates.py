@@ -262,7 +262,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     named = seen.where("n_shingles > 0 and doc_id is not null")
     first = named.groupBy("node").agg(F.min("row").alias("first"))
     copies = named.select("row", "node").join(first, "node").where("row <> first").select("row")
-    classes = rows_without(named, stored(copies, "copies"))
+    classes = stored(rows_without(named, stored(copies, "copies")), "classes")
     clusters = _clusters(classes, threshold)
     members = stored(classes.select("node", "doc_id", "n_shingles").join(clusters, "node"), "cluster_members")
     groups = components(_links(docs, members, shingle, percent))

@@ -249,7 +249,7 @@ def overlapping_sets(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     named = seen.where("n_shingles > 0 and doc_id is not null")
     first = named.groupBy("node").agg(F.min("row").alias("first"))
     copies = named.select("row", "node").join(first, "node").where("row <> first").select("row")
-    classes = rows_without(named, stored(copies, "copies"))
+    classes = stored(rows_without(named, stored(copies, "copies")), "classes")
     keys = classes.select("node", F.explode("keys").alias("key"))
     shared = stored(keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count(F.lit(1)).alias("n"))
                     .where("n > 1"), "shared_keys")

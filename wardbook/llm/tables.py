@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.session import work_dir
 
-FILTER_BITS = 1 << 26  # 8 MB, whatever the number of keys
-_PART_BITS = 1 << 15  # the size of the bitmaps that Spark builds
+FILTER_BITS = 1 << 25  # in half a million rows of 64 at most, whatever the number of keys
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -60,25 +55,24 @@ def star_edges(stars: DataFrame) -> DataFrame:
         first.alias("a"), n.alias("b"))))).where("a <> b").distinct()
 
 
-def _possibly_in(keys: DataFrame) -> Callable[[str], Column]:
-    """A test for values that may be in the only column of keys: never wrong for one that is, rarely for others.
+def _split_by_filter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose value may be among the keys, and rows whose value isn't.
 
-    One bit stands for each hash value. The more keys there are, the more
-    other values pass, so an exact join has to follow.
+    One bit stands for each hash value, and the bits that are set are
+    broadcast. The more keys there are, the more other values may pass, so an
+    exact join has to follow.
     """
+    word, bits = "word", "bits"
+    while {word, bits} & {*rows.columns}:
+        word, bits = word + "_", bits + "_"
     place = F.pmod(F.xxhash64(keys.columns[0]), F.lit(FILTER_BITS))
-    parts = keys.select(F.floor(place / _PART_BITS).alias("part"), (place % _PART_BITS).alias("bit")).repartition("part")
-    bits = np.zeros((FILTER_BITS // _PART_BITS, _PART_BITS // 8), np.uint8)
-    for part, found in parts.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():
-        bits[part] = np.frombuffer(found, np.uint8)
-    bits = bits.ravel()
-
-    @F.arrow_udf("boolean")
-    def possible(places: pa.Array) -> pa.Array:
-        at = places.to_numpy()
-        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
-
-    return lambda column: possible(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+    bit = (place % 64).cast("int")
+    at = F.floor(place / 64)
+    words = keys.select(at.alias(word), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias(bits))
+    words = words.groupBy(word).agg(F.bit_or(bits).alias(bits))
+    marked = rows.withColumn(word, at).join(F.broadcast(words), word, "left")
+    possible = F.coalesce(F.call_function("shiftright", F.col(bits), bit).bitwiseAND(1) == 1, F.lit(False))
+    return marked.where(possible).select(rows.columns), marked.where(~possible).select(rows.columns)
 
 
 def rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -86,12 +80,10 @@ def rows_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     For few keys and wide rows: only rows that pass a small filter are shuffled.
     """
-    column = keys.columns[0]
-    return rows.where(_possibly_in(keys)(column)).join(keys, column, "left_semi")
+    return _split_by_filter(rows, keys)[0].join(keys, keys.columns[0], "left_semi")
 
 
 def rows_without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose value is not among the keys; only rows that might have to go are shuffled."""
-    column = keys.columns[0]
-    possible = _possibly_in(keys)
-    return rows.where(~possible(column)).unionByName(rows.where(possible(column)).join(keys, column, "left_anti"))
+    possible, others = _split_by_filter(rows, keys)
+    return others.unionByName(possible.join(keys, keys.columns[0], "left_anti"))

@@ -7,7 +7,7 @@ files as they do on recorded listings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -53,16 +53,16 @@ def list_drop_files(spark: SparkSession, root: str) -> DataFrame:
 def read_drop_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every non-empty file under ``root``: file_path, line_no (from 1), line.
 
-    Each file is read whole and split into lines, which keeps exact line
-    numbers; one file is one task, bounded by the size of a daily file.
+    Large files are read in splits by several tasks. A line's number is its
+    place in its split plus the lines of the splits before it. Spark's line
+    reader leaves out a byte-order mark at the start of a file.
     """
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(root, wholetext=True)
-        .select(_relative(F.input_file_name(), root).alias("file_path"), "value")
-    )
-    # A final line break ends the last line rather than starting an empty one.
-    body = F.regexp_replace("value", r"\r?\n\z", "")
-    return files.where(F.length("value") > 0).select(
-        "file_path", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "line")
-    ).select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+    # Row ids rise by one inside a split, and Spark plans the splits of one reader alike in both uses below.
+    lines = text.select(_relative(F.input_file_name(), root).alias("file_path"),
+                        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"), "value")
+    splits = lines.groupBy("file_path", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file_path", "split", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(starts, ["file_path", "split"]).select(
+        "file_path", (F.col("row") + F.col("shift") + 1).alias("line_no"), F.regexp_replace("value", r"\r\z", "").alias("line"))

@@ -35,6 +35,9 @@ DEAD_LETTERS = "dead_letters"
 AUDIT = "audit"
 COMPLETED = "completed"
 MART = "mart"
+# The five marts and the staging tables they are built from.
+MARTS = {"fact_admissions": "admissions", "dim_patients": "patients", "dim_doctors": "doctors",
+         "dim_departments": "departments", "dim_treatments": "treatments"}
 
 AUDIT_COLUMNS = ("run_date", "entity", "rows_read", "rows_loaded", "rows_rejected")
 
@@ -91,8 +94,13 @@ def write_entity(spark: SparkSession, entity: str, raw: DataFrame, out: str, sta
                  replace: str = "all") -> None:
     """Clean an entity's received rows into its staging table; rejected admissions become dead letters."""
     if entity == "admissions":
-        _write_dead_letters(spark, cleansing.rejected_admissions(cleansing.tag_admissions(raw)), out, dates)
-    sinks.write_partitions(clean_rows(entity, raw, stamp), out, _staging(entity), ["run_date"],
+        write_dead_letters(spark, cleansing.rejected_admissions(cleansing.tag_admissions(raw)), out, dates)
+    write_staging(clean_rows(entity, raw, stamp), out, entity, replace)
+
+
+def write_staging(rows: DataFrame, out: str, entity: str, replace: str = "all") -> None:
+    """Write typed rows to an entity's staging table, replacing all of it or only the run dates found."""
+    sinks.write_partitions(rows, out, _staging(entity), ["run_date"],
                            ["source_file", "line_no"], "all" if replace == "all" else "found")
 
 
@@ -101,7 +109,8 @@ def dead_letters(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_table(spark, out, DEAD_LETTERS, "run_date date, source_file string, line_no bigint")
 
 
-def _write_dead_letters(spark: SparkSession, rejects: DataFrame, out: str, dates) -> None:
+def write_dead_letters(spark: SparkSession, rejects: DataFrame, out: str, dates=None) -> None:
+    """Replace the dead letters of the given run dates (default all)."""
     sinks.write_partitions(rejects, out, DEAD_LETTERS, ["run_date"], ["source_file", "line_no"])
     # Dates loaded without rejects must not keep rejects from an earlier load.
     written = {str(r[0]) for r in rejects.select("run_date").distinct().collect()}
@@ -154,20 +163,20 @@ def load_star_schema_into(spark: SparkSession, root: str, out: str, run_dates: I
     return counts.union(nothing).groupBy("entity").agg(*[F.sum(c).cast("bigint").alias(c) for c in columns])
 
 
-def build_marts_from_staging(spark: SparkSession, out: str) -> dict[str, DataFrame]:
-    """Rebuild and write the five marts from the staging tables; return them read back."""
-    built = {
-        "fact_admissions": marts.fact_from_clean(staged(spark, out, "admissions"), with_run_date=True),
-        "dim_patients": dimensions.dim_patients(staged(spark, out, "patients")),
-        "dim_doctors": dimensions.dim_doctors(staged(spark, out, "doctors")),
-        "dim_departments": dimensions.dim_departments(staged(spark, out, "departments")),
-        "dim_treatments": dimensions.dim_treatments(staged(spark, out, "treatments")),
-    }
-    sinks.write_fact(built["fact_admissions"], out, f"{MART}/fact_admissions")
-    for name in ("dim_patients", "dim_doctors", "dim_departments", "dim_treatments"):
-        sinks.write_table(built[name], out, f"{MART}/{name}")
-    result = {name: sinks.read_table(spark, out, f"{MART}/{name}", frame.schema) for name, frame in built.items()}
-    result["fact_admissions"] = result["fact_admissions"].select(*FACT_COLUMNS)
+def build_marts_from_staging(spark: SparkSession, out: str, names: Iterable[str] = MARTS) -> dict[str, DataFrame]:
+    """Rebuild and write the named marts (default all five) from the staging tables; return them read back."""
+    result = {}
+    for name in names:
+        rows = staged(spark, out, MARTS[name])
+        if name == "fact_admissions":
+            built = marts.fact_from_clean(rows, with_run_date=True)
+            sinks.write_fact(built, out, f"{MART}/{name}")
+        else:
+            built = getattr(dimensions, name)(rows)
+            sinks.write_table(built, out, f"{MART}/{name}")
+        result[name] = sinks.read_table(spark, out, f"{MART}/{name}", built.schema)
+    if "fact_admissions" in result:
+        result["fact_admissions"] = result["fact_admissions"].select(*FACT_COLUMNS)
     return result
 
 

@@ -173,3 +173,17 @@ def test_forecast_beats_mean(spark, sf001, fact_rows):
         mae = np.mean([abs(r.forecast - r.actual) for r in rows])
         base = np.mean([abs(mean - r.actual) for r in rows])
         assert mae <= 1.1 * base + 1e-9, (dept, mae, base)
+
+
+@pytest.mark.parametrize("months", [1, 3, 12])
+def test_patient_panels_are_close_to_exact_counts(spark, sf001, fact_rows, months):
+    patients = defaultdict(set)
+    for r in fact_rows:
+        if r.patient_id not in PLACEHOLDER_PATIENT_IDS:
+            patients[r.doctor_id, r.admission_date.year * 12 + r.admission_date.month].add(r.patient_id)
+    rows = analytics.approx_doctor_patient_panel(spark, sf001, months).collect()
+    assert len(rows) == len(patients)
+    for r in rows:
+        last = r.admission_month.year * 12 + r.admission_month.month
+        exact = len(set().union(*[patients.get((r.doctor_id, last - i), set()) for i in range(months)]))
+        assert abs(r.patients_estimate - exact) <= max(1, 0.05 * exact)

@@ -20,6 +20,8 @@ CASES = [
     (operations.hourly_ward_census, operations_sql.HOURLY_WARD_CENSUS_SQL),
     (operations.peak_arrival_hours, operations_sql.PEAK_ARRIVAL_HOURS_SQL),
     (operations.missing_delivery_report, operations_sql.MISSING_DELIVERY_REPORT_SQL),
+    (operations.time_to_readmission_curve, operations_sql.TIME_TO_READMISSION_CURVE_SQL),
+    (operations.restated_monthly_figures, operations_sql.RESTATED_MONTHLY_FIGURES_SQL),
 ]
 
 
@@ -29,6 +31,13 @@ def test_matches_sql_statement(spark, data_dir, job, sql):
     assert_same_rows(job(spark, root), sql, root)
 
 
+def test_ward_times_match_sql_statement(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    found = operations.ward_stay_reconciliation(spark, root).withColumn("problems", F.array_join("problems", ","))
+    assert {r.problems for r in found.select("problems").distinct().collect()} >= {"no_admission", "department"}
+    assert_same_rows(found, operations_sql.WARD_STAY_RECONCILIATION_SQL, root)
+
+
 def test_export_hides_patients_in_groups(spark):
     """Invented patients: five in one city, three and two in others of the same band, one alone in a band."""
     people = [(f"P{i}", "Senior", "Male", city) for i, city in enumerate("AAAAABBBCC")] + [("P10", "Adult", "Male", "A")]

@@ -17,8 +17,9 @@ from wardbook.entities import PLACEHOLDER_PATIENT_IDS
 from wardbook.functions import strip_text
 from wardbook.operators.history import previous_in_order
 from wardbook.operators.occupancy import department_occupancy
+from wardbook.operators.readmission import flag_readmissions
 from wardbook.plans import marts
-from wardbook.plans.merging import latest_admissions
+from wardbook.plans.merging import admission_versions, latest_admissions
 from wardbook.session import checkpoint_root, work_dir
 from wardbook.sources.tables import read_table
 
@@ -249,3 +250,73 @@ def missing_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     ).where("gap_start <= gap_end").select(
         "site", "gap_start", "gap_end",
         (F.datediff("gap_end", "gap_start") + 1).cast("bigint").alias("days_missing"), "still_missing")
+
+
+def time_to_readmission_curve(spark: SparkSession, root: str, excluded=PLACEHOLDER_PATIENT_IDS) -> DataFrame:
+    """Per department, the share of admissions not followed by another after any number of days (Kaplan-Meier).
+
+    On each day of a patient, all admissions but the last are followed at once.
+    So only the last one is carried on, and a patient's window spans days, not rows.
+    """
+    rows = _known_patients(latest_admissions(spark, root), excluded)
+    days = rows.groupBy("patient_id", "admission_date").agg(F.max(F.struct("admission_id", "department_id"))["department_id"].alias("last"))
+    end = rows.agg(F.max("admission_date")).scalar()
+    following = F.lead("admission_date").over(Window.partitionBy("patient_id").orderBy("admission_date"))
+    lasts = days.select(F.col("last").alias("department_id"), F.datediff(F.coalesce(following, end), "admission_date").alias("days"),
+                        following.isNotNull().alias("followed"))
+    # Every admission counts as followed on its own day, and the last ones of a day are taken out again.
+    counts = rows.select("department_id", F.lit(0).alias("days"), F.lit(1).alias("followed"), F.lit(1).alias("n")).union(
+        lasts.select("department_id", F.lit(0), F.lit(-1), F.lit(-1))).union(
+        lasts.select("department_id", "days", F.col("followed").cast("int"), F.lit(1)))
+    steps = counts.groupBy("department_id", F.col("days").cast("bigint").alias("days")).agg(
+        F.sum("followed").alias("readmitted"), F.sum("n").alias("n"))
+    department = Window.partitionBy("department_id")
+    at_risk = F.sum("n").over(department.orderBy(F.desc("days")))
+    return steps.withColumn("at_risk", at_risk).where("readmitted > 0").select(
+        "department_id", "days", "at_risk", "readmitted",
+        F.product(1 - F.col("readmitted") / F.col("at_risk")).over(department.orderBy("days")).alias("share_free"))
+
+
+def ward_stay_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions whose clock times in the wards disagree with the admission records, and in what."""
+    times = read_table(spark, root, "ward_stays").groupBy(strip_text("admission_id").alias("admission_id")).agg(
+        F.count(F.lit(1)).alias("stays"), F.to_date(F.min("arrived_at")).alias("arrived_on"),
+        F.to_date(F.when(F.count("left_at") == F.count(F.lit(1)), F.max("left_at"))).alias("left_on"),
+        F.collect_set(strip_text("department_id")).alias("wards"))
+    recorded = latest_admissions(spark, root).select(
+        "admission_id", "admission_date", "discharge_date", "department_id", F.lit(True).alias("recorded"))
+    checks = F.array(
+        F.when(~F.col("arrived_on").eqNullSafe(F.col("admission_date")), "arrival_date"),
+        F.when(~F.array_contains("wards", F.col("department_id")), "department"),
+        F.when(F.col("left_on") != F.col("discharge_date"), "discharge_date"))
+    problems = F.when(F.col("recorded"), F.array_compact(checks)).otherwise(F.array(F.lit("no_admission")))
+    return times.join(recorded, "admission_id", "left").withColumn("problems", problems).where(F.size("problems") > 0).select(
+        "admission_id", "stays", "arrived_on", "left_on", "admission_date", "discharge_date", "problems")
+
+
+def restated_monthly_figures(spark: SparkSession, root: str, delay: int = 7) -> DataFrame:
+    """Each month's admissions and readmissions as first reported, ``delay`` days after its end, and as known now.
+
+    A version of an admission is in force from its run date to that of the
+    next one. It goes into each report made in that time whose month, with
+    the 30 days before it, holds its admission date: two or three months at most.
+    """
+    following = F.lead("run_date").over(Window.partitionBy("admission_id").orderBy("run_date"))
+    months = F.sequence(F.trunc("admission_date", "month"), F.trunc(F.date_add("admission_date", READMISSION_DAYS), "month"),
+                        F.expr("interval 1 month"))
+    versions = admission_versions(spark, root).withColumn("next_run", following).withColumn("month", F.explode(months))
+    made = F.date_add(F.last_day("month"), delay)
+    in_first = (F.col("run_date") <= made) & (F.col("next_run").isNull() | (F.col("next_run") > made))
+    reports = F.array_compact(F.array(F.when(in_first, "first"), F.when(F.col("next_run").isNull(), "current")))
+    rows = versions.withColumn("report", F.explode(reports))
+    # Flags look back inside one report, so its month and name become part of the patient.
+    flagged = flag_readmissions(rows.select(
+        F.concat_ws("|", "month", "report", "patient_id").alias("patient_id"), "admission_date", "admission_id", "month", "report"))
+    per_admission = flagged.where(F.trunc("admission_date", "month") == F.col("month")).groupBy("month", "admission_id").agg(*[
+        F.count_if((F.col("report") == r) & condition).alias(name)
+        for r in ("first", "current")
+        for name, condition in ((f"{r}_admissions", F.lit(True)), (f"{r}_readmissions", F.col("readmission_flag")))])
+    names = ("first_admissions", "current_admissions", "first_readmissions", "current_readmissions")
+    return per_admission.groupBy(F.col("month").alias("admission_month")).agg(
+        *[F.sum(c).alias(c) for c in names],
+        F.count_if(F.col("first_admissions") == 0).alias("admissions_added"), F.count_if(F.col("current_admissions") == 0).alias("admissions_removed"))

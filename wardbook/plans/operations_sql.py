@@ -98,3 +98,42 @@ missing AS (SELECT site, day, day - CAST(row_number() OVER (PARTITION BY site OR
 SELECT site, min(day) AS gap_start, max(day) AS gap_end, count(*) AS days_missing,
        max(day) = (SELECT last FROM latest) AS still_missing
 FROM missing GROUP BY site, stretch"""
+
+TIME_TO_READMISSION_CURVE_SQL = _query("""
+, gaps AS (SELECT department_id, lead(admission_date) OVER w - admission_date AS days,
+                  (SELECT max(admission_date) FROM known) - admission_date AS seen
+           FROM known WINDOW w AS (PARTITION BY patient_id ORDER BY admission_date, admission_id)),
+steps AS (SELECT department_id, days, count(*) AS readmitted FROM gaps WHERE days IS NOT NULL GROUP BY ALL),
+risks AS (SELECT s.department_id, s.days, s.readmitted, count(*) AS at_risk FROM steps s JOIN gaps g
+          ON g.department_id = s.department_id AND coalesce(g.days, g.seen) >= s.days GROUP BY ALL)
+SELECT *, product(1 - readmitted / at_risk) OVER (PARTITION BY department_id ORDER BY days) AS share_free FROM risks""")
+
+RESTATED_MONTHLY_FIGURES_SQL = _query("""
+, months AS (SELECT DISTINCT CAST(date_trunc('month', admission_date) AS DATE) AS m FROM valid),
+known_then AS (SELECT m, v.* FROM months JOIN valid v ON v.run_date <= last_day(m) + 7
+               QUALIFY row_number() OVER (PARTITION BY m, admission_id
+                                          ORDER BY run_date DESC, source_file DESC, line_no DESC) = 1),
+first_report AS (
+    SELECT * FROM (SELECT m, admission_id, admission_date, coalesce(admission_date - lag(admission_date) OVER (
+                       PARTITION BY m, patient_id ORDER BY admission_date, admission_id) <= 30, false) AS again FROM known_then)
+    WHERE date_trunc('month', admission_date) = m),
+current_report AS (
+    SELECT CAST(date_trunc('month', admission_date) AS DATE) AS m, admission_id, coalesce(admission_date - lag(admission_date) OVER (
+               PARTITION BY patient_id ORDER BY admission_date, admission_id) <= 30, false) AS again FROM merged)
+SELECT coalesce(a.m, b.m) AS admission_month, count(a.m) AS first_admissions, count(b.m) AS current_admissions,
+       count(*) FILTER (a.again) AS first_readmissions, count(*) FILTER (b.again) AS current_readmissions,
+       count(*) FILTER (a.m IS NULL) AS admissions_added, count(*) FILTER (b.m IS NULL) AS admissions_removed
+FROM first_report a FULL JOIN current_report b ON a.m = b.m AND a.admission_id = b.admission_id GROUP BY 1""")
+
+# Problems are joined by commas here, as the comparison of rows takes plain values.
+WARD_STAY_RECONCILIATION_SQL = _query("""
+, times AS (SELECT coalesce(trim(admission_id), '') AS admission_id, count(*) AS stays, CAST(min(arrived_at) AS DATE) AS arrived_on,
+                   CASE WHEN bool_and(left_at IS NOT NULL) THEN CAST(max(left_at) AS DATE) END AS left_on,
+                   list(coalesce(trim(department_id), '')) AS wards FROM ward_stays GROUP BY 1)
+SELECT * FROM (
+    SELECT t.admission_id, stays, arrived_on, left_on, admission_date, discharge_date,
+           CASE WHEN m.admission_id IS NULL THEN 'no_admission' ELSE concat_ws(',',
+                CASE WHEN arrived_on IS DISTINCT FROM admission_date THEN 'arrival_date' END,
+                CASE WHEN NOT list_contains(wards, department_id) THEN 'department' END,
+                CASE WHEN left_on <> discharge_date THEN 'discharge_date' END) END AS problems
+    FROM times t LEFT JOIN merged m USING (admission_id)) WHERE problems <> ''""")

@@ -263,3 +263,21 @@ def test_url_rules(spark):
     found = {r.page_id: (r.rule, r.verdict) for r in url_rules.judge(pages).collect()}
     assert found == dict(enumerate(urls.values()))
     assert url_rules.judge(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>t</title></head><body><div class='layout with-sidebar'>{0}<div class=sidebar><p>aside</p></div></div>",
+    "<html><head><title>t</title><meta name=a><body>{0}",
+    "<html><head><title>t</title><script>'<p>'</script><body><div class=comments><p>first!</p></div>{0}"])
+def test_page_text_of_common_layouts(page):
+    article = f"<article><header class=entry-header><h1>Head</h1></header><p>{'long ' * 90}</p></article>"
+    assert page_text.text_at(page_text.parse(page.format(article)), None) == "Head\n\n" + ("long " * 90).strip()
+
+
+def test_cells_without_end_tags_stand_side_by_side():
+    source = "<body><table>" + "".join(f"<tr><td>a{i}<td><table><tr><td>b</table>c" for i in range(20_000))
+    page = page_text.parse(source)
+    assert max(page_text.path_of(page, i).count("/") for i in range(0, len(page.containers), 997)) <= 7
+    assert page_text.text_at(page, None).startswith("a0\n\nb\n\nc\n\na1\n\nb")
+    deep = page_text.parse("<div>" * 50_000 + "text")  # nested as deep as the page says
+    assert page_text.text_at(deep, page_text.path_of(deep, 50_000)) == "text"

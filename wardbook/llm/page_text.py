@@ -29,12 +29,14 @@ ASIDE_TAGS = frozenset("nav aside footer form dialog menu".split())
 ASIDE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                         "cookies footer header menu modal nav navbar navigation newsletter notice popup promo related "
                         "share sidebar social sponsor sponsored subscribe".split())
+# Class names like `with-sidebar` tell what stands beside or inside a container, not what it is.
+_LAYOUT = re.compile(r"(?:with|has|no|without)[-_]")
 # A deeper container is preferred if it holds this share of the text.
 MAIN_SHARE = 0.7
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(head|script|style|template|noscript|svg|math|textarea|select|button|iframe|object)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(title|script|style|template|noscript|svg|math|textarea|select|button|iframe|object)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+[^>]*)(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -42,17 +44,18 @@ _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'
 
 @dataclass
 class Container:
-    path: str
+    label: str  # tag and classes
     parent: int
-    aside: bool
     tag: str
+    aside: bool
+    in_article: bool
     size: int = 0  # characters of running text inside, links left out
     speaks: bool = False  # has running text beside its inner containers
 
 
 @dataclass
 class Page:
-    containers: list[Container] = field(default_factory=lambda: [Container("", -1, False, "")])
+    containers: list[Container] = field(default_factory=lambda: [Container("", -1, "", False, False)])
     blocks: list[tuple[int, str]] = field(default_factory=list)  # container and text
 
 
@@ -60,14 +63,34 @@ def _enter(page: Page, parent: int, tag: str, attributes: str) -> int:
     names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)} if attributes else {}
     above = page.containers[parent]
     label = ".".join([tag, *sorted(re.sub(r"\d+", "N", c) for c in names.get("class", "").split())])
-    words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower()))
-    inside_article = above.tag in ("article", "main") or above.path.rpartition("/")[0].find("article") >= 0
-    aside = (above.aside or tag in ASIDE_TAGS or tag == "header" and not inside_article
-             or tag not in ("html", "body", "article", "main") and bool(words & ASIDE_WORDS))
-    page.containers.append(Container(f"{above.path}/{label}", parent, aside, tag))
+    said = " ".join(n for value in names.values() for n in value.lower().split() if not _LAYOUT.match(n))
+    words = ASIDE_WORDS & set(re.split(r"[^a-z]+", said))
+    if above.in_article and tag == "header":
+        words -= {"header"}
+    aside = (above.aside or tag in ASIDE_TAGS or tag == "header" and not above.in_article
+             or tag not in ("html", "body", "article", "main") and bool(words))
+    in_article = above.in_article or tag in ("article", "main") or "article" in above.label
+    page.containers.append(Container(label, parent, tag, aside, in_article))
     return len(page.containers) - 1
 
 
+def _closed_by(page: Page, at: int, tag: str) -> int:
+    """Where a new cell or row of a table goes: it ends the open cell or row before it."""
+    up = at
+    while up and page.containers[up].tag not in ("table", tag):
+        up = page.containers[up].parent
+    return page.containers[up].parent if page.containers[up].tag == tag else at
+
+
+def path_of(page: Page, container: int) -> str:
+    """The labels from the top down to a container, each after a slash."""
+    labels = []
+    while container:
+        labels.append(page.containers[container].label)
+        container = page.containers[container].parent
+    return "".join(f"/{label}" for label in reversed(labels))
+
+
 def parse(source: str) -> Page:
     """The containers of a page, and its text blocks in order; unclosed and stray tags are tolerated."""
     page, at, last, links = Page(), 0, 0, 0
@@ -108,7 +131,7 @@ def parse(source: str) -> Page:
             flush()
             links = 0
             if not m[2]:
-                at = _enter(page, at, tag, m[4])
+                at = _enter(page, _closed_by(page, at, tag) if tag in ("td", "tr") else at, tag, m[4])
                 continue
             up = at
             while up and page.containers[up].tag != tag:
@@ -129,27 +152,35 @@ def main_container(page: Page) -> int:
     ends at an article or main element, and at a container with running text
     of its own: what stands beside the child there belongs to the article.
     """
+    heaviest = [0] * len(page.containers)  # the child with the most running text, the first of equal ones
+    for i, c in enumerate(page.containers[1:], 1):
+        if not c.aside and (not heaviest[c.parent] or c.size > page.containers[heaviest[c.parent]].size):
+            heaviest[c.parent] = i
     best = 0
     while page.containers[best].tag not in ("article", "main") and not page.containers[best].speaks:
-        inner = [i for i, c in enumerate(page.containers) if c.parent == best and i and not c.aside]
-        heaviest = max(inner, key=lambda i: page.containers[i].size, default=0)
-        if not heaviest or page.containers[heaviest].size < max(1, MAIN_SHARE * page.containers[best].size):
+        inner = heaviest[best]
+        if not inner or page.containers[inner].size < max(1, MAIN_SHARE * page.containers[best].size):
             break
-        best = heaviest
+        best = inner
     return best
 
 
 def text_at(page: Page, path: str | None) -> str:
     """The blocks inside the containers at the path, or inside the page's own main container if they hold none."""
 
-    def inside(wanted) -> str:
+    def inside(chosen: set[int]) -> str:
         held = [False] * len(page.containers)
         for i, c in enumerate(page.containers):
-            held[i] = not c.aside and (wanted(i, c) or c.parent >= 0 and held[c.parent])
+            held[i] = not c.aside and (i in chosen or c.parent >= 0 and held[c.parent])
         return "\n\n".join(block for at, block in page.blocks if held[at])
 
-    own = main_container(page)
-    return (inside(lambda i, c: c.path == path) if path else "") or inside(lambda i, c: i == own)
+    labels = (path or "").split("/")
+    depth = [0] * len(page.containers)  # how many labels of the path lead to a container; -1 if it lies off the path
+    for i, c in enumerate(page.containers[1:], 1):
+        level = depth[c.parent] + 1
+        depth[i] = level if 0 < level < len(labels) and labels[level] == c.label else -1
+    voted = {i for i, level in enumerate(depth) if level == len(labels) - 1} if path else set()
+    return inside(voted) or inside({main_container(page)})
 
 
 @F.arrow_udf(T.StringType())
@@ -158,7 +189,7 @@ def main_path(pages: pa.Array) -> pa.Array:
     found = []
     for source in pages:
         page = parse(source.as_py() or "")
-        found.append(page.containers[main_container(page)].path if page.containers[0].size else None)
+        found.append(path_of(page, main_container(page)) if page.containers[0].size else None)
     return pa.array(found, pa.string())
 
 

@@ -281,3 +281,18 @@ def test_cells_without_end_tags_stand_side_by_side():
     assert page_text.text_at(page, None).startswith("a0\n\nb\n\nc\n\na1\n\nb")
     deep = page_text.parse("<div>" * 50_000 + "text")  # nested as deep as the page says
     assert page_text.text_at(deep, page_text.path_of(deep, 50_000)) == "text"
+
+
+def test_toxic_words_are_learned_from_long_documents(spark):
+    bad = "You are a blorgh. "  # an invented insult
+    long = [". ".join(invented(8) for _ in range(400)) + ". " for _ in range(5)]
+    rows = [(i, long[i % 5] + (bad if i % 3 == 0 else "") + invented(5), int(i % 3 == 0)) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs.select("doc_id", "toxic"))
+    scored = docs.select("toxic", F.length("text").alias("n"), toxicity.toxicity("text", model)["score"].alias("score")).collect()
+    assert min(r.n for r in scored) > 12_000
+    assert all((r.score >= toxicity.TOXIC) == r.toxic for r in scored)
+
+
+def test_training_texts_stay_within_their_limit():
+    assert toxicity._within([(1, 5), (2, 90), (3, 4), (4, 2)], 10) == [1, 3]

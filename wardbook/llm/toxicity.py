@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from wardbook.llm.words import Words, chunks, slices, split_words
 from wardbook.sources.tables import read_table
 
-# The model is fitted on about this many labelled documents, chosen by a hash
-# of their ids, none longer than the bytes below. All documents are scored.
+# The model is fitted on about this many labelled documents, chosen by a hash of
+# their ids, with no more bytes of text in all. All documents are scored.
 TRAINING_DOCUMENTS = 8_000
-TRAINING_BYTES = 12_000
+TRAINING_BYTES = 32_000_000
 MIN_DOCUMENTS = 3
 STEPS = 400
 TOXIC = 0.7
@@ -107,12 +107,32 @@ def fit(toxic: np.ndarray, document: np.ndarray, sentence: np.ndarray, words: np
     return SentenceModel(values[telling], weights, float(bias))
 
 
+def _within(sizes: list[tuple[int, int]], limit: int) -> list[int]:
+    """The ids of documents (id, bytes) that fit into the limit together, taken in order; one too large is passed over."""
+    taken, used = [], 0
+    for doc_id, size in sizes:
+        if used + size <= limit:
+            taken.append(doc_id)
+            used += size
+    return taken
+
+
 def train(docs: DataFrame, labels: DataFrame) -> SentenceModel:
-    """Fit a model to the labels (doc_id, toxic) of documents; null labels are left out."""
+    """Fit a model to the labels (doc_id, toxic) of documents; null labels are left out.
+
+    A document's length doesn't matter for whether it is learned from, unless
+    it alone is larger than TRAINING_BYTES.
+    """
     labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     share = min(1.0, TRAINING_DOCUMENTS / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    texts = docs.where(F.octet_length("text") <= TRAINING_BYTES).select("doc_id", "text")
+    order = F.xxhash64("doc_id")
+    chosen = labels.where(F.pmod(order, F.lit(1_000_000)) < int(share * 1_000_000))
+    texts = docs.where("text is not null").select("doc_id", "text")
+    sizes = texts.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").groupBy("doc_id").agg(
+        F.sum(F.octet_length("text")).alias("bytes")).orderBy(order).collect()
+    taken = _within(sizes, TRAINING_BYTES)
+    if len(taken) < len(sizes):
+        chosen = chosen.where(F.col("doc_id").isin(taken))
     rows = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInArrow(
         _features, "toxic int, words array<long>, sentences array<int>").toArrow()
     lists = rows["words"].combine_chunks(), rows["sentences"].combine_chunks()

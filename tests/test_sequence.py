@@ -48,6 +48,13 @@ def test_known_gaps(spark):
                      ("C1", False), ("C1", True)]
 
 
+def test_rows_move_once(spark):
+    rows = spark.range(1000).selectExpr("concat('A', id) admission_id", "concat('P', id % 300) patient_id",
+                                        "date_add(date '2024-01-01', cast(id % 90 as int)) admission_date")
+    plan = annotate_sequence(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_random_against_brute_force(spark):
     rng = random.Random(7)
     base = dt.date(2023, 1, 1)

@@ -6,20 +6,11 @@ earlier. The obvious plan is a ``lag`` window partitioned by patient, but one
 patient ID (the shared placeholder for unidentified patients) can hold a
 large share of all rows, and a window puts every row of a key into one task.
 
-This plan never groups all of a patient's rows:
-
-1. Exact copies are collapsed to one row with a count. It is a partial
-   aggregate, so even a huge group of copies is combined on the map side.
-2. Per (patient, admission day) one partial aggregate finds the first and
-   last row in sort order. Every row that is not the first of its day follows
-   a same-day row, so its gap is 0 and it is a readmission.
-3. Only the first row of each day needs history: the gap to the patient's
-   previous admission day. That ``lag`` runs over the distinct admission days
-   of a patient, which the calendar bounds (a few thousand at most), however
-   many rows the patient has.
-4. Rows join back to their day on (patient, day): a shuffle on both keys, so
-   a hot patient spreads over all its days, and adaptive execution splits any
-   day that is still too large.
+Here the rows move once, grouped by patient and part. All rows of a patient
+make up one part, but for patients with a large share of all rows: their
+admission days are dealt over many parts. What such a patient's day needs to
+know of other days comes from a small table of these patients' distinct days,
+which the calendar bounds however many rows they have.
 """
 
 from __future__ import annotations
@@ -28,14 +19,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.entities import LINEAGE
+from wardbook.operators.skew import HeavyKeys, heavy_keys, part_of
 
 READMISSION_DAYS = 30
 
+PART = "_part"
+
 _PATIENT = "patient_id"
 _DAY = "admission_date"
 
 
-def annotate_sequence(rows: DataFrame, window_days: int = READMISSION_DAYS) -> DataFrame:
+def _heavy_days(rows: DataFrame, heavy: HeavyKeys, window_days: int) -> DataFrame:
+    """The distinct admission days of heavy patients, with what came before and after each."""
+    days = rows.where(F.col(_PATIENT).isin(*heavy.parts)).groupBy(_PATIENT, _DAY).agg(F.count(F.lit(1)).alias("_n"))
+    by_day = Window.partitionBy(_PATIENT).orderBy(_DAY)
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = F.datediff(F.col(_DAY), F.lag(_DAY).over(by_day))
+    return days.withColumn("_day_gap", gap).select(
+        _PATIENT, _DAY, "_day_gap",
+        F.datediff(F.lead(_DAY).over(by_day), F.col(_DAY)).alias("_day_next_gap"),
+        F.sum(F.coalesce(F.col("_day_gap") > window_days, F.lit(True)).cast("int")).over(so_far).alias("_day_episode"),
+        (F.sum("_n").over(so_far) - F.col("_n")).alias("_day_earlier"),
+    )
+
+
+def annotate_sequence(rows: DataFrame, window_days: int = READMISSION_DAYS, heavy: HeavyKeys | None = None) -> DataFrame:
     """Add per-row sequence facts to admission rows, keeping every row and copy.
 
     Added columns:
@@ -43,12 +51,16 @@ def annotate_sequence(rows: DataFrame, window_days: int = READMISSION_DAYS) -> D
       - ``gap_days``: days since the previous row (NULL for the patient's first);
       - ``episode_no``: 1-based episode, a new one starting at every non-readmission;
       - ``next_gap_days``: days to the patient's next row (NULL for the last);
-      - ``earlier_rows``: the patient's rows on earlier admission days.
+      - ``earlier_rows``: the patient's rows on earlier admission days;
+      - ``_part``: the part of the patient's rows that this one was grouped with.
 
     An existing ``readmission_flag`` column is replaced. The input needs
     ``patient_id``, ``admission_date`` and ``admission_id``. Ties on those
     break by arrival order (run_date, source_file, line_no) when present, then
     by the other columns; rows tied on all columns are interchangeable copies.
+
+    ``heavy`` names the patients with a large share of the rows. Without it,
+    they are looked for in the rows, which reads them once more.
     """
     base = rows.drop("readmission_flag")
     cols = base.columns
@@ -56,61 +68,39 @@ def annotate_sequence(rows: DataFrame, window_days: int = READMISSION_DAYS) -> D
     rest = [c for c in cols if c not in (_PATIENT, _DAY, "admission_id", *lineage)]
     # Rows received on the same line of the same file are copies, so with full
     # lineage the admission ID and lineage already order rows up to copies; a
-    # narrow key keeps the first/last aggregate small.
+    # narrow key lets jobs that need few columns move few.
     tiebreak = ["admission_id", *lineage] if len(lineage) == len(LINEAGE) else ["admission_id", *lineage, *rest]
-    order_key = F.struct(*[F.col(c) for c in tiebreak])
-
-    # 1. Collapse exact copies (partial aggregate on the map side).
-    distinct = base.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-
-    # 2. First and last row of each (patient, day), by the tie-break order.
-    days = distinct.groupBy(_PATIENT, _DAY).agg(
-        F.min(order_key).alias("_first"), F.max(order_key).alias("_last"),
-        F.sum("_copies").alias("_day_rows"),
-    )
-
-    # 3. History over distinct admission days only.
-    by_patient = Window.partitionBy(_PATIENT).orderBy(_DAY)
-    prev_day = F.lag(_DAY).over(by_patient)
-    next_day = F.lead(_DAY).over(by_patient)
-    day_gap = F.datediff(F.col(_DAY), prev_day)
-    starts = F.coalesce(day_gap > F.lit(window_days), F.lit(True))
-    days = (
-        days.withColumn("_day_gap", day_gap)
-        .withColumn("_next_day_gap", F.datediff(next_day, F.col(_DAY)))
-        .withColumn("_starts", starts)
-        .withColumn(
-            "earlier_rows",
-            F.coalesce(F.sum("_day_rows").over(by_patient.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        )
-        .withColumn(
-            "episode_no",
-            F.sum(F.col("_starts").cast("int")).over(
-                by_patient.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-        )
-    )
-
-    # 4. Back to rows, expanding copies again.
-    joined = distinct.join(days, [_PATIENT, _DAY])
-    is_first = order_key == F.col("_first")
-    is_last = order_key == F.col("_last")
-    expanded = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    first_copy_of_first = is_first & (F.col("_copy") == 1)
-    last_copy_of_last = is_last & (F.col("_copy") == F.col("_copies"))
-    gap = F.when(first_copy_of_first, F.col("_day_gap")).otherwise(F.lit(0))
-    return expanded.select(
+    heavy = heavy_keys(base.select(_PATIENT)) if heavy is None else heavy
+
+    in_order = Window.partitionBy(_PATIENT, PART).orderBy(_DAY, *tiebreak)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = base.withColumn(PART, part_of(_PATIENT, heavy, F.unix_date(_DAY))).withColumns({
+        "_prev": F.lag(_DAY).over(in_order), "_next": F.lead(_DAY).over(in_order), "_row": F.row_number().over(in_order)})
+    gap, next_gap = F.datediff(F.col(_DAY), F.col("_prev")), F.datediff(F.col("_next"), F.col(_DAY))
+    new_day = ~F.col("_prev").eqNullSafe(F.col(_DAY))
+    if heavy.parts:
+        placed = placed.join(F.broadcast(_heavy_days(base, heavy, window_days)), [_PATIENT, _DAY], "left")
+        is_heavy = F.col("_day_episode").isNotNull()
+        gap = F.when(is_heavy & new_day, F.col("_day_gap")).otherwise(gap)
+        next_gap = F.when(is_heavy & ~F.col("_next").eqNullSafe(F.col(_DAY)), F.col("_day_next_gap")).otherwise(next_gap)
+    found = placed.withColumns({"_gap": gap, "_next_gap": next_gap})
+    readmitted = F.coalesce(F.col("_gap") <= window_days, F.lit(False))
+    episode = F.sum((~readmitted).cast("int")).over(so_far)
+    earlier = F.max(F.when(new_day, F.col("_row") - 1)).over(so_far)
+    if heavy.parts:
+        episode, earlier = F.coalesce("_day_episode", episode), F.coalesce("_day_earlier", earlier)
+    return found.select(
         *cols,
-        F.coalesce(gap <= F.lit(window_days), F.lit(False)).alias("readmission_flag"),
-        gap.cast("bigint").alias("gap_days"),
-        F.col("episode_no").cast("int").alias("episode_no"),
-        F.when(last_copy_of_last, F.col("_next_day_gap")).otherwise(F.lit(0)).cast("bigint")
-        .alias("next_gap_days"),
-        F.col("earlier_rows").cast("bigint").alias("earlier_rows"),
+        readmitted.alias("readmission_flag"),
+        F.col("_gap").cast("bigint").alias("gap_days"),
+        episode.cast("int").alias("episode_no"),
+        F.col("_next_gap").cast("bigint").alias("next_gap_days"),
+        earlier.cast("bigint").alias("earlier_rows"),
+        PART,
     )
 
 
-def flag_readmissions(rows: DataFrame, window_days: int = READMISSION_DAYS) -> DataFrame:
+def flag_readmissions(rows: DataFrame, window_days: int = READMISSION_DAYS, heavy: HeavyKeys | None = None) -> DataFrame:
     """Replace ``readmission_flag`` by the history-based 30-day rule, keeping column order."""
     out_cols = rows.columns if "readmission_flag" in rows.columns else [*rows.columns, "readmission_flag"]
-    return annotate_sequence(rows, window_days).select(*out_cols)
+    return annotate_sequence(rows, window_days, heavy).select(*out_cols)

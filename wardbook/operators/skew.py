@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_KEYS = 100
@@ -37,14 +37,29 @@ def heavy_keys(keys: DataFrame, share: float = HEAVY_SHARE) -> HeavyKeys:
                       for item in found["top"] or [] if item["item"] is not None and item["count"] >= share * found["rows"]})
 
 
-def join_spread(rows: DataFrame, attributes: DataFrame, column: str, heavy: HeavyKeys) -> DataFrame:
-    """`rows` left-joined with `attributes` (one row per key), with the rows of heavy keys spread over many tasks."""
+def _parts(column: str, heavy: HeavyKeys) -> Column:
+    """Over how many parts the rows of a key are dealt: 1 for all but heavy ones."""
     if not heavy.parts:
-        return rows.join(attributes, column, "left")
-    parts = F.coalesce(F.create_map(*[F.lit(v) for pair in heavy.parts.items() for v in pair])[F.col(column)], F.lit(1))
-    part = "part"
-    while part in rows.columns or part in attributes.columns:
-        part += "_"
-    dealt = rows.withColumn(part, F.pmod(F.xxhash64(*[c for c in rows.columns if c != column]), parts).cast("int"))
-    repeated = attributes.withColumn(part, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(repeated, [column, part], "left").drop(part)
+        return F.lit(1)
+    return F.coalesce(F.create_map(*[F.lit(v) for pair in heavy.parts.items() for v in pair])[F.col(column)], F.lit(1))
+
+
+def part_of(column: str, heavy: HeavyKeys, number: Column) -> Column:
+    """The part of its key that a row belongs to; rows of a key with the same number stay together."""
+    return F.pmod(number, _parts(column, heavy)).cast("int")
+
+
+def join_spread(rows: DataFrame, attributes: DataFrame, column: str, heavy: HeavyKeys, part: str | None = None) -> DataFrame:
+    """`rows` left-joined with `attributes` (one row per key), with the rows of heavy keys spread over many tasks.
+
+    `part` names a column of `rows` made by `part_of`. Rows already grouped by key and part are not moved again.
+    """
+    if part is None:
+        if not heavy.parts:
+            return rows.join(attributes, column, "left")
+        part = "part"
+        while part in rows.columns or part in attributes.columns:
+            part += "_"
+        rows = rows.withColumn(part, part_of(column, heavy, F.xxhash64(*[c for c in rows.columns if c != column])))
+    repeated = attributes.withColumn(part, F.explode(F.sequence(F.lit(0), _parts(column, heavy) - 1)))
+    return rows.join(repeated, [column, part], "left").drop(part)

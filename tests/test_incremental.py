@@ -113,8 +113,16 @@ def test_reprocessing_moves_recovered_rows(spark, sf0001, tmp_path):
         marts.dead_letter_admissions(spark, sf0001).where("reject_reason = 'missing_fields'").count()
 
 
-def test_streams_read_a_folder_of_part_files_in_batches(spark, sf0001, tmp_path):
+def test_small_files_share_a_batch(spark, sf0001, tmp_path):
+    rows = spark.read.parquet(f"{sf0001}/admission_rows.parquet")
+    rows.repartition(5).write.parquet(str(tmp_path / "admission_rows.parquet"))
+    streams.ingest(streams.admission_stream(spark, str(tmp_path)), str(tmp_path / "out"))
+    assert [p.name for p in (tmp_path / "out/staging").glob("batch_id=*")] == ["batch_id=0"]
+
+
+def test_streams_read_a_folder_of_part_files_in_batches(spark, sf0001, tmp_path, monkeypatch):
     """Three part files arrive in three batches, the oldest admissions last, so most rows are late."""
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
     rows = spark.read.parquet(f"{sf0001}/admission_rows.parquet")
     rows.repartitionByRange(3, F.desc("run_date")).write.parquet(str(tmp_path / "admission_rows.parquet"))
     spark.read.parquet(f"{sf0001}/department_rows.parquet").write.parquet(str(tmp_path / "department_rows.parquet"))
@@ -128,8 +136,9 @@ def test_streams_read_a_folder_of_part_files_in_batches(spark, sf0001, tmp_path)
     assert bag(streams.stream_department_census(spark, root), census) == bag(reports.department_occupancy(spark, sf0001), census)
 
 
-def test_flags_go_on_after_a_restart(spark, sf0001, tmp_path):
+def test_flags_go_on_after_a_restart(spark, sf0001, tmp_path, monkeypatch):
     """A stream stopped after two files goes on with a third one, of late rows, and rewrites only what that touches."""
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
     source, late, out = str(tmp_path / "admission_rows.parquet"), str(tmp_path / "late"), str(tmp_path / "out")
     rows = spark.read.parquet(f"{sf0001}/admission_rows.parquet")
     few = (F.col("source_file").contains("site-001")) & (F.dayofmonth("run_date") < 8)

@@ -27,16 +27,21 @@ from wardbook.session import work_dir
 from wardbook.sources.tables import table_path
 
 BATCH = "batch_id"
+BATCH_BYTES = 1 << 30  # of files in one batch
 PERIOD_DAYS = 64  # longer than the look-back, so that a day matters to two periods at most
 
 
-def admission_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
-    """Received admission rows as a stream of the files of the ``admission_rows`` table under ``root``."""
+def admission_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Received admission rows as a stream of the files of the ``admission_rows`` table under ``root``.
+
+    A batch takes files of BATCH_BYTES together, so that small files don't
+    each cost the fixed time of a batch; or ``files_per_trigger`` of them.
+    """
     path = table_path(root, ADMISSIONS.table)
     schema = spark.read.parquet(path).schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*(("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)))
         # A file source takes a table in a single file only if the path is a pattern.
         .parquet(f"{path[:-1]}[{path[-1]}]")
         .select(*ADMISSIONS.columns, *LINEAGE)

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.entities import PLACEHOLDER_PATIENT_IDS
-from wardbook.operators.readmission import READMISSION_DAYS, annotate_sequence
+from wardbook.operators.readmission import PART, READMISSION_DAYS, annotate_sequence
+from wardbook.operators.skew import join_spread
 from wardbook.plans import marts
 from wardbook.session import checkpoint_root
 
@@ -29,11 +30,12 @@ DEFAULT_CUTOFF = "2024-07-01"
 
 def admission_features(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows with sequence facts and dimension attributes, one row per fact row."""
-    seq = annotate_sequence(marts.clean_admissions(spark, root))
+    heavy = marts.heavy_patients(spark, root)
+    seq = annotate_sequence(marts.clean_admissions(spark, root, with_flag=False), heavy=heavy)
     patients = marts.dim_patients(spark, root).select("patient_id", "age", "gender")
     treatments = marts.dim_treatments(spark, root).select("treatment_id", "treatment_cost")
     return (
-        seq.join(patients, "patient_id", "left")
+        join_spread(seq, patients, "patient_id", heavy, PART)
         .join(treatments, "treatment_id", "left")
         .withColumns({
             "f_gap": F.coalesce(F.col("gap_days").cast("double"), F.lit(3650.0)),
@@ -61,14 +63,15 @@ def readmission_risk(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOF
     admission date) are scored.
     """
     feats = admission_features(spark, root)
-    last_day = feats.agg(F.max("admission_date")).first()[0]
+    last_day = marts.fact_without_flags(spark, root).agg(F.max("admission_date")).first()[0]
     known = F.col("next_gap_days").isNotNull() | (
         F.datediff(F.lit(last_day), F.col("admission_date")) >= READMISSION_DAYS
     )
     label = F.coalesce(F.col("next_gap_days") <= READMISSION_DAYS, F.lit(False)).cast("double")
     # Several estimator passes read the features; materialise them once.
     checkpoint_root(spark)
-    data = feats.withColumn("label", label).where(known).checkpoint()
+    used = [c for c in feats.columns if c.startswith("f_") or c.endswith("_s")]
+    data = feats.where(known).select("admission_id", "admission_date", *used, label.alias("label")).checkpoint()
     cut = F.lit(cutoff).cast("date")
     stages = [
         StringIndexer(inputCols=["department_s", "gender_s"], outputCols=["dept_i", "gender_i"],

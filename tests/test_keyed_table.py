@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from wardbook.operators import keyed_table
 from wardbook import sinks
 from wardbook.operators.keyed_table import merge_run_dates, merged_rows
 
@@ -41,3 +42,11 @@ def test_merge_rewrites_only_touched_parts(spark, tmp_path):
     assert state()["ADM-0000000"] == ("C", 4, day(1), day(5))
     merge(5, [("ADM-0000000", 7, "B")])  # a date sent again without some of its rows
     assert state()["ADM-0000000"] == ("B", 3, day(1), day(5)) and "ADM-0000003" not in state()
+
+
+def test_a_new_table_is_written_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "work_dir", None)  # no place for copies on the way
+    rows = spark.range(100).selectExpr("concat('K', id % 40) k", "date '2024-01-01' run_date", "'f' source_file", "id line_no", "id v")
+    keyed_table.merge_run_dates(rows, str(tmp_path), "t", "k", ["v"])
+    found = {r.k: (r.v, r.versions) for r in keyed_table.merged_rows(spark, str(tmp_path), "t", "k", ["v"]).collect()}
+    assert len(found) == 40 and found["K3"] == (83, 3) and found["K39"] == (79, 2)

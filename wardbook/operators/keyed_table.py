@@ -38,31 +38,35 @@ def merge_run_dates(received: DataFrame, root: str, name: str, key: str, values:
     step leaves the table as it was.
     """
     spark = received.sparkSession
-    days = received.groupBy(key, "run_date").agg(
+    # Rows move once: a piece holds all rows of its keys and belongs to one part of the table.
+    pieces = max(1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) // parts)
+    place = ["part", "piece", key]
+    placed = received.select(key, *LINEAGE, *values).withColumns({
+        "part": _part(key, parts), "piece": F.pmod(F.xxhash64(key, F.lit(1)), F.lit(pieces))}).repartition("part", "piece")
+    days = placed.groupBy(*place, "run_date").agg(
         F.count(F.lit(1)).alias("rows"), F.max(F.struct(*LINEAGE, *values)).alias("last"))
-    new = days.groupBy(key).agg(F.collect_list(F.struct("run_date", "rows", "last")).alias("receipts"))
-    new = new.withColumn("part", _part(key, parts))
+    new = days.groupBy(*place).agg(F.collect_list(F.struct("run_date", "rows", "last")).alias("receipts")).drop("piece")
+    if not sinks.table_exists(spark, root, name):
+        new.select("part", key, "receipts").sortWithinPartitions("part", key).write.partitionBy("part").parquet(
+            f"{root.rstrip('/')}/{name}")
+        return sorted(r.part for r in sinks.read_table(spark, root, name).select("part").distinct().collect())
     path = work_dir(spark, f"merge_{name}")
-    if sinks.table_exists(spark, root, name):
-        new.write.parquet(f"{path}/received")
-        new = spark.read.parquet(f"{path}/received")
-        old = sinks.read_table(spark, root, name)
-        again = F.lit(True) if run_dates is None else F.col("receipt.run_date").isin(*[F.lit(d).cast("date") for d in run_dates])
-        kept = old.select("part", key, F.explode("receipts").alias("receipt"))
-        touched = new.select("part").union(kept.where(again).select("part")).distinct()
-        touched = [r.part for r in touched.collect()]  # at most `parts` numbers
-        merged = kept.where(F.col("part").isin(touched) & ~again).select("part", key, "receipt").union(
-            new.select("part", key, F.explode("receipts")))
-        new = merged.groupBy("part", key).agg(F.collect_list("receipt").alias("receipts"))
-    else:
-        touched = None
+    new.write.parquet(f"{path}/received")
+    new = spark.read.parquet(f"{path}/received")
+    old = sinks.read_table(spark, root, name)
+    again = F.lit(True) if run_dates is None else F.col("receipt.run_date").isin(*[F.lit(d).cast("date") for d in run_dates])
+    kept = old.select("part", key, F.explode("receipts").alias("receipt"))
+    touched = new.select("part").union(kept.where(again).select("part")).distinct()
+    touched = [r.part for r in touched.collect()]  # at most `parts` numbers
+    merged = kept.where(F.col("part").isin(touched) & ~again).select("part", key, "receipt").union(
+        new.select("part", key, F.explode("receipts")))
+    new = merged.groupBy("part", key).agg(F.collect_list("receipt").alias("receipts"))
     new.select("part", key, "receipts").write.parquet(f"{path}/merged")
     merged = spark.read.parquet(f"{path}/merged")
     sinks.write_partitions(merged, root, name, ["part"], [key])
     written = {r.part for r in merged.select("part").distinct().collect()}
-    if touched:
-        sinks.clear_partitions(spark, merged, root, name, "part", sorted({*touched} - written))
-    return sorted(written.union(touched or []))
+    sinks.clear_partitions(spark, merged, root, name, "part", sorted({*touched} - written))
+    return sorted(written.union(touched))
 
 
 def merged_rows(spark: SparkSession, root: str, name: str, key: str, values: Iterable[str]) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
-from wardbook.plans import operations, operations_sql
+from wardbook.plans import merging, operations, operations_sql
 
 CASES = [
     (operations.department_transfer_flows, operations_sql.DEPARTMENT_TRANSFER_FLOWS_SQL),
@@ -49,3 +50,9 @@ def test_export_hides_patients_in_groups(spark):
     assert {(r.city, r.n, r.patients) for r in out.groupBy("city").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("patient_key").alias("patients")).collect()} == {("A", 10, 5), (None, 10, 5)}
     assert out.where("age_band = 'Adult'").count() == 0
+
+
+def test_versions_of_an_admission_move_once(spark, sf0001):
+    following = F.lead("run_date").over(Window.partitionBy("admission_id").orderBy("run_date"))
+    plan = merging.admission_versions(spark, sf0001).withColumn("next", following)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(admission_id") == 1

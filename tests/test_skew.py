@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from wardbook.operators.sampling import stratified_sample
 from wardbook.operators.skew import HeavyKeys, heavy_keys, join_spread
 
 
@@ -43,3 +44,9 @@ def test_no_heavy_keys(spark):
     keys = spark.range(1000).select(F.col("id").cast("string").alias("patient_id"))
     assert heavy_keys(keys) == HeavyKeys({}) == heavy_keys(keys.limit(0))
     assert join_spread(keys, keys, "patient_id", HeavyKeys({})).count() == 1000
+
+
+def test_sample_leaves_undrawn_rows_in_place(spark, separate_partitions):
+    rows = spark.range(2000).selectExpr("id", "id % 3 department_id")
+    plan = stratified_sample(rows, fraction=0.01)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan

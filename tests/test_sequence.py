@@ -6,6 +6,9 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from wardbook.operators import skew
 from wardbook.operators.readmission import annotate_sequence
 
 SCHEMA = ("admission_id string, patient_id string, admission_date date, doctor_id string, "
@@ -55,6 +58,14 @@ def test_rows_move_once(spark):
     assert plan.count("Exchange ") == 1
 
 
+def test_tasks_grow_with_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    rows = spark.range(20_000).selectExpr("concat('A', id) admission_id", "concat('P', if(id % 4 = 0, 0, id % 9000)) patient_id",
+                                          "date_add(date '2024-01-01', cast(id % 900 as int)) admission_date")
+    per_task = annotate_sequence(rows).groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert per_task[0] < 2000 and per_task[1] == 20_000
+
+
 def test_random_against_brute_force(spark):
     rng = random.Random(7)
     base = dt.date(2023, 1, 1)

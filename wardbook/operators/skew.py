@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 MOST_KEYS = 100
 TRACKED = 10_000
 HEAVY_SHARE = 0.01
+ROWS_PER_TASK = 500_000  # so that a task can sort its rows in memory
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """Keys with at least HEAVY_SHARE of the rows, and over how many tasks each is spread."""
+    """Keys with at least HEAVY_SHARE of the rows, and over how many tasks each is spread.
+
+    `tasks` is the number of tasks that all rows need; 0 leaves it to the session's settings.
+    """
 
     parts: dict[str, int]
+    tasks: int = 0
 
 
 def heavy_keys(keys: DataFrame, share: float = HEAVY_SHARE) -> HeavyKeys:
@@ -32,9 +37,10 @@ def heavy_keys(keys: DataFrame, share: float = HEAVY_SHARE) -> HeavyKeys:
     """
     column = keys.columns[0]
     found = keys.agg(F.count(F.lit(1)).alias("rows"), F.call_function("approx_top_k", F.col(column), F.lit(MOST_KEYS), F.lit(TRACKED)).alias("top")).first()
-    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return HeavyKeys({item["item"]: max(2, round(4 * tasks * item["count"] / found["rows"]))
-                      for item in found["top"] or [] if item["item"] is not None and item["count"] >= share * found["rows"]})
+    usual, needed = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-found["rows"] // ROWS_PER_TASK)
+    return HeavyKeys({item["item"]: max(2, round(4 * max(usual, needed) * item["count"] / found["rows"]))
+                      for item in found["top"] or [] if item["item"] is not None and item["count"] >= share * found["rows"]},
+                     needed if needed > usual else 0)
 
 
 def _parts(column: str, heavy: HeavyKeys) -> Column:

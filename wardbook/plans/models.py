@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.entities import PLACEHOLDER_PATIENT_IDS
-from wardbook.operators.readmission import PART, READMISSION_DAYS, annotate_sequence
+from wardbook.operators.readmission import PART, READMISSION_DAYS
 from wardbook.operators.skew import join_spread
 from wardbook.plans import marts
 from wardbook.session import checkpoint_root
@@ -31,7 +31,7 @@ DEFAULT_CUTOFF = "2024-07-01"
 def admission_features(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows with sequence facts and dimension attributes, one row per fact row."""
     heavy = marts.heavy_patients(spark, root)
-    seq = annotate_sequence(marts.clean_admissions(spark, root, with_flag=False), heavy=heavy)
+    seq = marts.sequenced_admissions(spark, root, heavy)
     patients = marts.dim_patients(spark, root).select("patient_id", "age", "gender")
     treatments = marts.dim_treatments(spark, root).select("treatment_id", "treatment_cost")
     return (

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from wardbook.operators import quality
 
 FACT = ("admission_id string, patient_id string, doctor_id string, department_id string, treatment_id string, "
@@ -35,3 +37,10 @@ def test_each_check_kind_fails_on_its_fault(spark):
     assert got[("dim_departments", "department_id", "not_null")] == 1
     assert got[("dim_treatments", "treatment_cost", "accepted_range")] == 1
     assert got[("dim_doctors", "doctor_id", "unique")] == 0
+
+
+def test_keys_of_a_large_table_are_counted_by_many_tasks(spark):
+    keys = spark.range(20_000).select(F.col("id").cast("string").alias("admission_id"))
+    twice = quality.duplicated_keys(keys.union(keys), "admission_id", tasks=40)
+    per_task = twice.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert per_task[0] < 1000 and per_task[1] == 20_000

@@ -60,11 +60,16 @@ MART_KEYS = {
 }
 
 
-def duplicated_keys(df: DataFrame, column: str) -> DataFrame:
-    """Non-NULL values occurring more than once, with their counts (partial aggregate)."""
+def duplicated_keys(df: DataFrame, column: str, tasks: int = 0) -> DataFrame:
+    """Non-NULL values occurring more than once, with their counts.
+
+    Nearly every value of a key is a group of its own, so a large table needs
+    many ``tasks`` to count them in memory; 0 leaves the number to the session.
+    """
+    keys = df.where(F.col(column).isNotNull()).select(F.col(column).alias("key_value"))
     return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("key_value"))
+        (keys.repartition(tasks, "key_value") if tasks else keys)
+        .groupBy("key_value")
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
@@ -97,13 +102,14 @@ def _rowwise_failures(df: DataFrame, checks: list[Check]) -> dict[Check, F.Colum
     return exprs
 
 
-def quality_report(marts: Mapping[str, DataFrame], checks=DECLARED_CHECKS) -> DataFrame:
+def quality_report(marts: Mapping[str, DataFrame], checks=DECLARED_CHECKS, fact_tasks: int = 0) -> DataFrame:
     """One row per check: table_name, column_name, check_name, failures, status.
 
     Failures count: unique, distinct values occurring more than once;
     not_null, NULL rows; relationships, child rows without a parent;
     accepted_values, distinct values outside the list; accepted_range,
-    values below the minimum.
+    values below the minimum. ``fact_tasks`` is the number of tasks that count
+    the fact's keys.
     """
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
@@ -123,7 +129,7 @@ def quality_report(marts: Mapping[str, DataFrame], checks=DECLARED_CHECKS) -> Da
             ])).alias("r")).select("r.*"))
         for c in table_checks:
             if c.kind == "unique":
-                failing = duplicated_keys(df, c.column)
+                failing = duplicated_keys(df, c.column, fact_tasks if table == "fact_admissions" else 0)
             elif c.kind == "relationships":
                 failing = orphans(df, c.column, marts[c.parent])
             elif c.kind == "accepted_values":

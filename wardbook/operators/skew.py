@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MOST_KEYS = 100
@@ -30,6 +30,12 @@ class HeavyKeys:
     tasks: int = 0
 
 
+def tasks_needed(spark: SparkSession, rows: int) -> int:
+    """How many tasks can hold this many rows in memory; 0 if the session's usual number can."""
+    needed = -(-rows // ROWS_PER_TASK)
+    return needed if needed > int(spark.conf.get("spark.sql.shuffle.partitions")) else 0
+
+
 def heavy_keys(keys: DataFrame, share: float = HEAVY_SHARE) -> HeavyKeys:
     """The values of the only column of keys that hold at least `share` of its rows.
 
@@ -37,10 +43,11 @@ def heavy_keys(keys: DataFrame, share: float = HEAVY_SHARE) -> HeavyKeys:
     """
     column = keys.columns[0]
     found = keys.agg(F.count(F.lit(1)).alias("rows"), F.call_function("approx_top_k", F.col(column), F.lit(MOST_KEYS), F.lit(TRACKED)).alias("top")).first()
-    usual, needed = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-found["rows"] // ROWS_PER_TASK)
-    return HeavyKeys({item["item"]: max(2, round(4 * max(usual, needed) * item["count"] / found["rows"]))
+    needed = tasks_needed(keys.sparkSession, found["rows"])
+    tasks = needed or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return HeavyKeys({item["item"]: max(2, round(4 * tasks * item["count"] / found["rows"]))
                       for item in found["top"] or [] if item["item"] is not None and item["count"] >= share * found["rows"]},
-                     needed if needed > usual else 0)
+                     needed)
 
 
 def _parts(column: str, heavy: HeavyKeys) -> Column:

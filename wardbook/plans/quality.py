@@ -7,10 +7,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.entities import ACCEPTED_GENDERS
+from wardbook.entities import ACCEPTED_GENDERS, ADMISSIONS
 from wardbook.operators import quality
+from wardbook.operators.skew import tasks_needed
 from wardbook.plans import marts as m
 from wardbook.session import checkpoint_root
+from wardbook.sources.tables import read_table
 
 FACT_FOREIGN_KEYS = (
     ("patient_id", "dim_patients"),
@@ -41,14 +43,19 @@ def build_marts(spark: SparkSession, root: str, run_dates: Iterable | None = Non
     }
 
 
+def fact_tasks(spark: SparkSession, root: str) -> int:
+    """How many tasks the keys of the fact need; the received rows are counted from the files' footers."""
+    return tasks_needed(spark, read_table(spark, root, ADMISSIONS.table).count())
+
+
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The 22 declared checks on the five marts, with failures and status."""
-    return quality.quality_report(build_marts(spark, root))
+    return quality.quality_report(build_marts(spark, root), fact_tasks=fact_tasks(spark, root))
 
 
-def check_unique_keys_from(marts: Mapping[str, DataFrame]) -> DataFrame:
+def check_unique_keys_from(marts: Mapping[str, DataFrame], fact_tasks: int = 0) -> DataFrame:
     parts = [
-        quality.duplicated_keys(marts[table], key).select(
+        quality.duplicated_keys(marts[table], key, fact_tasks if table == "fact_admissions" else 0).select(
             F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "key_value", "occurrences"
         )
         for table, key in quality.MART_KEYS.items()
@@ -61,7 +68,7 @@ def check_unique_keys_from(marts: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every declared-unique key value occurring more than once."""
-    return check_unique_keys_from(build_marts(spark, root))
+    return check_unique_keys_from(build_marts(spark, root), fact_tasks(spark, root))
 
 
 def check_not_null_from(marts: Mapping[str, DataFrame]) -> DataFrame:

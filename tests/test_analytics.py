@@ -139,6 +139,11 @@ def test_risk_model_auc(spark, sf001):
     assert _auc([(r.risk, labels[(r.admission_id, r.admission_date)]) for r in scored]) >= 0.6
 
 
+def test_stay_prediction_cleans_admissions_once(spark, sf0001):
+    plan = models.length_of_stay_prediction(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and "ExistingRDD" in plan
+
+
 def test_stay_prediction_beats_median(spark, sf001, fact_rows):
     cut = dt.date(2024, 7, 1)
     train = sorted(r.length_of_stay for r in fact_rows if r.admission_date < cut)

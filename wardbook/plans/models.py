@@ -129,7 +129,10 @@ def length_of_stay_prediction(spark: SparkSession, root: str, cutoff: str = DEFA
     median wins ties) is refitted on all training rows. Only scalars (one
     error per candidate) reach the driver.
     """
-    fact = marts.fact_without_flags(spark, root)
+    # Every candidate reads the admissions several times, so they are cleaned once and stored.
+    checkpoint_root(spark)
+    fact = marts.fact_without_flags(spark, root).select(
+        "admission_id", "admission_date", "department_id", "treatment_id", "length_of_stay").checkpoint()
     cut = F.lit(cutoff).cast("date")
     train = fact.where(F.col("admission_date") < cut)
     valid_from = F.date_sub(cut, validation_days)

@@ -48,6 +48,15 @@ def test_parse_date(spark, value, expected):
     assert one(spark, value, parse_date) == expected
 
 
+@pytest.mark.parametrize("value,expected", [
+    ("2024-01-5\x00", None), ("2024-1 -01", None), ("2024-01- 5", None), ("2024-01-T5", None), ("+024-01-05", None),
+    ("0000-02-03", None), ("2024-02-30", None), ("2024-01-٠5", None), ("2024-12-31", dt.date(2024, 12, 31)),
+])
+def test_only_digits_make_a_full_date(spark, value, expected):
+    """Values of the length of a full ISO date, made up for this test."""
+    assert one(spark, value, parse_date) == expected
+
+
 def test_extended_formats(spark):
     assert one(spark, "2024/01/05", lambda c: parse_date(c, EXTENDED_DATE_FORMATS)) == dt.date(2024, 1, 5)
     assert one(spark, "2024-01-05 10:30", lambda c: parse_date(c, EXTENDED_DATE_FORMATS)) == dt.date(2024, 1, 5)

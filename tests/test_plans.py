@@ -30,6 +30,13 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     assert "readmission_flag" not in plan.split("ReadSchema: struct<")[1].split(">")[0]
 
 
+def test_cleaning_reads_and_tidies_only_the_fields_a_job_uses(spark, sf0001):
+    counts = marts.clean_admissions(spark, sf0001).groupBy("department_id", "admission_date").count()
+    read = plan_of(counts).split("ReadSchema: struct<")[1].split(">")[0]
+    assert "department_id" in read
+    assert not [c for c in ("patient_id", "doctor_id", "treatment_id", "admission_id") if c in read]
+
+
 def test_sequencing_never_windows_the_patient_rows(spark, sf0001):
     """The only window keyed by patient alone runs over per-day aggregates, not admission rows."""
     plan = plan_of(marts.fact_admissions(spark, sf0001))

@@ -37,6 +37,12 @@ def test_cleaning_reads_and_tidies_only_the_fields_a_job_uses(spark, sf0001):
     assert not [c for c in ("patient_id", "doctor_id", "treatment_id", "admission_id") if c in read]
 
 
+def test_filter_on_the_stay_keeps_cleaning_narrow(spark, sf0001):
+    stays = marts.clean_admissions(spark, sf0001).where("length_of_stay > 0").select("department_id", "discharge_date")
+    read = plan_of(stays).split("ReadSchema: struct<")[1].split(">")[0]
+    assert not [c for c in ("patient_id", "doctor_id", "treatment_id", "admission_id") if c in read]
+
+
 def test_sequencing_never_windows_the_patient_rows(spark, sf0001):
     """The only window keyed by patient alone runs over per-day aggregates, not admission rows."""
     plan = plan_of(marts.fact_admissions(spark, sf0001))

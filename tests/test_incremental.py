@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -153,3 +154,24 @@ def test_flags_go_on_after_a_restart(spark, sf0001, tmp_path, monkeypatch):
     changed = spark.read.parquet(f"{out}/readmission_days").where(F.col("batch_id") >= batches)
     touched = spark.read.parquet(f"{out}/admissions").where(F.col("batch_id") >= batches)
     assert 0 < changed.count() <= 2 * touched.select("patient_id", "admission_date").distinct().count()
+
+
+def test_flags_clean_each_row_once_and_keep_their_state_in_tables(spark, sf0001, tmp_path):
+    streams.readmission_flags(streams.admission_stream(spark, sf0001), str(tmp_path))
+    assert [p.name for p in tmp_path.glob("_checkpoint*")] == ["_checkpoint_flags"]
+    assert not (tmp_path / "_checkpoint_flags/state").exists()
+
+
+def test_flags_look_back_exactly_thirty_days_across_periods(spark, tmp_path):
+    """Two admissions of a patient, 29 to 32 days apart, from every day of a period on, before and after 1970."""
+    firsts = [dt.date(1969, 11, 1) + dt.timedelta(i) for i in range(140)]
+    rows = [(f"{k}", f"{first}/{gap}", first + dt.timedelta(k * gap))
+            for first in firsts for gap in (0, 1, 29, 30, 31, 32, 63, 64, 65, 94) for k in (0, 1)]
+    admissions = spark.createDataFrame(rows, "admission_id string, patient_id string, admission_date date")
+    for batch in (0, 1):  # the earlier admission arrives last
+        part = admissions.where(F.col("admission_id") == str(1 - batch))
+        streams._write_batch(part, str(tmp_path), "admissions", batch)
+        streams._write_batch(streams.admission_days(part), str(tmp_path), "readmission_days", batch)
+    found = streams.current_flags(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows)
+    assert all(r.readmission_flag == (r.admission_id == "1" and int(r.patient_id.split("/")[1]) <= 30) for r in found)

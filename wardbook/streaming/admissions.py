@@ -22,13 +22,14 @@ from wardbook import sinks
 from wardbook.entities import ADMISSIONS, LINEAGE
 from wardbook.operators import cleansing
 from wardbook.operators.readmission import READMISSION_DAYS
+from wardbook.operators.skew import tasks_needed
 from wardbook.plans import marts
 from wardbook.session import work_dir
 from wardbook.sources.tables import table_path
 
 BATCH = "batch_id"
 BATCH_BYTES = 1 << 30  # of files in one batch
-PERIOD_DAYS = 64  # longer than the look-back, so that a day matters to two periods at most
+PERIOD_DAYS = 64  # the bits of a long; longer than the look-back, so that a day matters to two periods at most
 
 
 def admission_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -98,36 +99,61 @@ def _latest_updates(spark: SparkSession, out: str, name: str, keys: list[str]) -
 
 
 def _period(day: Column) -> Column:
-    return F.floor(F.datediff(day, F.lit("1970-01-01").cast("date")) / PERIOD_DAYS).cast("int")
+    return F.shiftright(F.unix_date(day), 6)
 
 
-def readmission_days(admissions: DataFrame) -> DataFrame:
-    """Per patient and period, the admission days within 30 days of an earlier one; batch or stream.
+def _shift(name: str, bits: Column, by: Column | int) -> Column:
+    return F.call_function(name, bits, F.lit(by) if isinstance(by, int) else by)
 
-    The state of a patient and period is the set of admission days in it and
-    in the 30 days before, so its size is bounded however many rows a patient
-    has, and repeated days are combined before the shuffle. A late row changes
-    its own period and, if near the end, the next one.
+
+def admission_days(admissions: DataFrame) -> DataFrame:
+    """Per patient and period, the admission days in it (``days``) and in the period before (``earlier``).
+
+    Both are the bits of a number, one for each day of a period, so the state
+    of a patient and period has the same small size however many rows a
+    patient has. Of the period before, only days that the next one may look
+    back to count. States of several batches are combined by ``or``.
     """
     day = F.col("admission_date")
-    seen_by = F.array_distinct(F.array(_period(day), _period(F.date_add(day, READMISSION_DAYS))))
-    known = admissions.select("patient_id", "admission_date", F.explode(seen_by).alias("period")).groupBy(
-        "patient_id", "period").agg(F.collect_set("admission_date").alias("days"))
-    return known.select("patient_id", "period", F.filter("days", lambda d: (_period(d) == F.col("period")) & F.exists(
-        "days", lambda earlier: F.datediff(d, earlier).between(1, READMISSION_DAYS))).alias("readmissions"))
+    bit = _shift("shiftleft", F.lit(1).cast("long"), F.unix_date(day).bitwiseAND(PERIOD_DAYS - 1))
+    none = F.lit(0).cast("long")
+    own = F.struct(_period(day).alias("period"), bit.alias("days"), none.alias("earlier"))
+    after = F.struct((_period(day) + 1).alias("period"), none.alias("days"), bit.alias("earlier"))
+    looked_back_to = _period(F.date_add(day, READMISSION_DAYS)) > _period(day)
+    seen_by = F.when(looked_back_to, F.array(own, after)).otherwise(F.array(own))
+    return _merged_days(admissions.select("patient_id", F.inline(seen_by)))
+
+
+def _merged_days(days: DataFrame) -> DataFrame:
+    return days.groupBy("patient_id", "period").agg(F.bit_or("days").alias("days"), F.bit_or("earlier").alias("earlier"))
+
 
+def _readmitted(day: Column) -> Column:
+    """Whether one of the 30 days before is an admission day too, by the state of the patient and period."""
+    at = F.unix_date(day).bitwiseAND(PERIOD_DAYS - 1)
+    # The 64 days before, the last of them as the highest bit.
+    before = _shift("shiftleft", _shift("shiftleft", F.col("days"), PERIOD_DAYS - 1 - at), 1).bitwiseOR(
+        _shift("shiftrightunsigned", F.col("earlier"), at))
+    return _shift("shiftrightunsigned", before, PERIOD_DAYS - READMISSION_DAYS) != 0
 
-def readmission_flags(stream: DataFrame, out: str) -> None:
+
+def readmission_flags(stream: DataFrame, out: str) -> StreamingQuery:
     """Keep 30-day readmission flags current as rows arrive, late ones included.
 
-    Valid rows are appended once, to ``admissions``. Which days are
-    readmissions is kept in Spark's streaming state; each batch writes those of
-    the patients and periods it touches to ``readmission_days``. Both queries
-    continue from their checkpoints after a restart.
+    Each batch cleans its rows once and appends them to ``admissions``, and
+    the admission days of its patients to ``readmission_days``. That table is
+    the state: it outlives a restart, needs no memory between batches, and a
+    late row changes the flags of rows stored before it.
     """
+    spark = stream.sparkSession
     valid = cleansing.clean_admissions(stream).select("admission_id", "patient_id", "admission_date", *LINEAGE)
-    _run(valid, lambda batch, batch_id: _write_batch(batch, out, "admissions", batch_id), f"{out}/_checkpoint_flags")
-    _upsert_updates(readmission_days(valid), out, "readmission_days")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, out, "admissions", batch_id)
+        rows = sinks.read_table(spark, out, f"admissions/{BATCH}={batch_id}", valid.schema)
+        _write_batch(admission_days(rows), out, "readmission_days", batch_id)
+
+    return _run(valid, handle, f"{out}/_checkpoint_flags")
 
 
 def current_flags(spark: SparkSession, out: str) -> DataFrame:
@@ -136,18 +162,16 @@ def current_flags(spark: SparkSession, out: str) -> DataFrame:
     On each day all rows of a patient but the first follow another one; the
     first is a readmission if its day is.
     """
-    rows = sinks.read_table(spark, out, "admissions").drop(BATCH)
-    days = _latest_updates(spark, out, "readmission_days", ["patient_id", "period"])
-    order = F.struct("admission_id", *LINEAGE)
-    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
-    first = distinct.groupBy("patient_id", "admission_date").agg(F.min(order).alias("first"))
-    first = first.withColumn("period", _period(F.col("admission_date"))).join(days, ["patient_id", "period"]).select(
-        "patient_id", "admission_date", "first", F.array_contains("readmissions", F.col("admission_date")).alias("readmitted"))
-    flagged = distinct.join(first, ["patient_id", "admission_date"]).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    follows = (order != F.col("first")) | (F.col("copy") > 1)
+    rows = sinks.read_table(spark, out, "admissions").select("admission_id", "patient_id", "admission_date")
+    rows = rows.withColumn("period", _period(F.col("admission_date")))
+    days = sinks.read_table(spark, out, "readmission_days").drop(BATCH)
+    tasks = tasks_needed(spark, rows.count())
+    if tasks:
+        rows, days = (df.repartition(tasks, "patient_id", "period") for df in (rows, days))
+    same_day = Window.partitionBy("patient_id", "period", "admission_date").orderBy("admission_id")
+    flagged = rows.join(_merged_days(days), ["patient_id", "period"]).withColumn("place", F.row_number().over(same_day))
     return flagged.select("admission_id", "patient_id", "admission_date",
-                          (follows | F.col("readmitted")).alias("readmission_flag"))
+                          ((F.col("place") > 1) | _readmitted(F.col("admission_date"))).alias("readmission_flag"))
 
 
 def daily_admission_counts(stream: DataFrame, out: str) -> StreamingQuery:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from wardbook.llm import set_join
-from wardbook.llm.tables import rows_with, rows_without
+from wardbook.llm.tables import rows_with, rows_without, stored
 
 WORDS = [f"{a}{b}" for a in "bdfghklmnprst" for b in ("a", "e", "in", "or", "us")]
 
@@ -84,3 +84,18 @@ def test_filters_equal_plain_joins(spark):
     for found, kind in ((rows_with(rows, keys), "left_semi"), (rows_without(rows, keys), "left_anti")):
         assert sorted(found.collect(), key=str) == sorted(rows.join(keys, "key", kind).collect(), key=str)
     assert rows_without(rows, keys.limit(0)).count() == 5000
+
+
+def test_rows_that_share_a_key_are_named_by_small_numbers(spark, monkeypatch):
+    """Most of what the join moves is one row per key and class, so both have to stay small."""
+    tables = {}
+
+    def kept(df, job):
+        return tables.setdefault(job, stored(df, job))
+
+    monkeypatch.setattr(set_join, "stored", kept)
+    text = " ".join(f"word{i}" for i in range(400))
+    docs = spark.createDataFrame([(i, f"{text} end{i}") for i in range(4)], "doc_id long, text string")
+    assert {r.component_id for r in set_join.overlapping_sets(docs, 3, 90).collect()} == {0}
+    rows = {r.row for r in tables["classes"].collect()}
+    assert {n for r in tables["shared_keys"].collect() for n in (r.a, r.b)} <= rows

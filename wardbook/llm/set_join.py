@@ -250,13 +250,15 @@ def overlapping_sets(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     first = named.groupBy("node").agg(F.min("row").alias("first"))
     copies = named.select("row", "node").join(first, "node").where("row <> first").select("row")
     classes = stored(rows_without(named, stored(copies, "copies")), "classes")
-    keys = classes.select("node", F.explode("keys").alias("key"))
-    shared = stored(keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count(F.lit(1)).alias("n"))
+    # Row numbers stand for the classes here: most of what moves is a key and a class, and hashes hardly compress.
+    keys = classes.select("row", F.explode("keys").alias("key"))
+    shared = stored(keys.groupBy("key").agg(F.min("row").alias("a"), F.max("row").alias("b"), F.count(F.lit(1)).alias("n"))
                     .where("n > 1"), "shared_keys")
     crowded = shared.where("n > 2")
-    crowds = rows_with(keys, crowded.select("key")).join(crowded.select("key", "a"), "key").select("a", F.col("node").alias("b"))
+    crowds = rows_with(keys, crowded.select("key")).join(crowded.select("key", "a"), "key").select("a", F.col("row").alias("b"))
     chained = components(star_edges(shared.where("n = 2").select("a", "b").union(crowds)))
-    members = stored(classes.select("node", "doc_id", "n_shingles").join(chained.withColumnRenamed("label", "cluster"), "node"), "members")
+    members = stored(classes.select("row", "node", "doc_id", "n_shingles").join(
+        chained.select(F.col("node").alias("row"), F.col("label").alias("cluster")), "row").drop("row"), "members")
     groups = components(_linked_sets(docs, members, shingle, percent))
     ids = named.groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node", "left")
     ids = stored(ids.withColumn("label", F.coalesce("label", "node")), "labelled_sets")
